@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import quality, reports
+from tallyhouse.operators import quality, reports, staging
 from tallyhouse.sources.tables import read_table, scan_fact_table, scan_warehouse
 
 # Default report period: the first quarter of 2026, both ends inclusive.
@@ -26,6 +26,7 @@ TRAILING_DAYS = 7
 TOP_LIMIT = 12
 SAMPLE_LIMIT = 20
 TOL = "0.05"
+PRICE_TOL = 0.05
 
 DEFAULTS = {
     "start": PERIOD_START.isoformat(),
@@ -35,6 +36,7 @@ DEFAULTS = {
     "limit": TOP_LIMIT,
     "sample_limit": SAMPLE_LIMIT,
     "tol": TOL,
+    "price_tol": PRICE_TOL,
 }
 
 
@@ -149,3 +151,50 @@ def orphan_facts_job(spark: SparkSession, folder: str) -> DataFrame:
 def seller_dq_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return quality.seller_dq_scorecard(wh.fact, wh.dim_seller, TOL)
+
+
+# ---------------------------------------------------------------- staging
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sheet_rows")
+
+
+def parse_sale_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.parse_sale_time(_landed(spark, folder))
+
+
+def normalize_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.normalize_text(_landed(spark, folder))
+
+
+def quantize_measures_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.quantize_measures(_landed(spark, folder))
+
+
+def stage_sheet_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_sheet_rows(_landed(spark, folder))
+
+
+def drop_incomplete_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.drop_incomplete(_landed(spark, folder))
+
+
+def price_warnings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.price_warnings(_landed(spark, folder), PRICE_TOL)
+
+
+def unparsable_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.unparsable_times(_landed(spark, folder))
+
+
+def check_sheet_headers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.check_sheet_headers(read_table(spark, folder, "sheet_files"))
+
+
+def late_arriving_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.late_arriving_lines(_landed(spark, folder))
+
+
+def source_path_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.source_path_collisions(read_table(spark, folder, "sheet_files"),
+                                          _landed(spark, folder))
