@@ -37,6 +37,7 @@ DEFAULTS = {
     "sample_limit": SAMPLE_LIMIT,
     "tol": TOL,
     "price_tol": PRICE_TOL,
+    "load_time": "2027-01-10 00:00:00+00",
 }
 
 
@@ -198,3 +199,102 @@ def late_arriving_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def source_path_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
     return staging.source_path_collisions(read_table(spark, folder, "sheet_files"),
                                           _landed(spark, folder))
+
+
+# ---------------------------------------------------------------- loads
+
+# Load time stamped on rows a job writes (created_at, ingested_at), fixed so
+# that job results are reproducible.
+LOAD_TIME = dt.datetime(2027, 1, 10, tzinfo=dt.timezone.utc)
+
+
+def _landing(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "sheet_rows"), read_table(spark, folder, "sheet_files")
+
+
+def _working_copy(spark: SparkSession, folder: str):
+    from tallyhouse.plans.store import WarehouseStore, new_scratch_folder
+
+    return WarehouseStore.copy_of(spark, folder, new_scratch_folder(spark, "warehouse"))
+
+
+def import_sales_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    rows, files = _landing(spark, folder)
+    return load.import_sales_batch(rows, files, _working_copy(spark, folder), LOAD_TIME)
+
+
+def _applied_plan(spark: SparkSession, folder: str):
+    from tallyhouse.plans import load
+
+    rows, files = _landing(spark, folder)
+    store = _working_copy(spark, folder)
+    before = store.snapshot()
+    return load.load_batch(rows, files, store, LOAD_TIME), store, before
+
+
+def upsert_dim_product_job(spark: SparkSession, folder: str) -> DataFrame:
+    _, store, _ = _applied_plan(spark, folder)
+    return store.read("dim_product")
+
+
+def upsert_dim_seller_job(spark: SparkSession, folder: str) -> DataFrame:
+    _, store, _ = _applied_plan(spark, folder)
+    return store.read("dim_seller")
+
+
+def upsert_dim_shipping_job(spark: SparkSession, folder: str) -> DataFrame:
+    _, store, _ = _applied_plan(spark, folder)
+    return store.read("dim_shipping_company")
+
+
+def resolve_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    plan, _, _ = _applied_plan(spark, folder)
+    return load.resolve_keys(plan)
+
+
+def assign_line_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    plan, _, _ = _applied_plan(spark, folder)
+    return load.assigned_line_ids(plan)
+
+
+def append_new_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    plan, _, _ = _applied_plan(spark, folder)
+    return plan.new_lines
+
+
+def new_members_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    plan, _, _ = _applied_plan(spark, folder)
+    return load.new_members_by_file(plan)
+
+
+def load_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    return load.load_stats(read_table(spark, folder, "sheet_rows"),
+                           read_table(spark, folder, "fact_sales_line"))
+
+
+def import_sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    rows, files = _landing(spark, folder)
+    quarantined, _ = load.import_sales_quarantine(rows, files, _working_copy(spark, folder),
+                                                  LOAD_TIME)
+    return quarantined
+
+
+def load_accounting_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    rows, files = _landing(spark, folder)
+    _, accounting = load.import_sales_quarantine(rows, files, _working_copy(spark, folder),
+                                                 LOAD_TIME)
+    return accounting.join(rows.select("source_path").distinct(), "source_path", "left_semi")
