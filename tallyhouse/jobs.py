@@ -298,3 +298,96 @@ def load_accounting_job(spark: SparkSession, folder: str) -> DataFrame:
     _, accounting = load.import_sales_quarantine(rows, files, _working_copy(spark, folder),
                                                  LOAD_TIME)
     return accounting.join(rows.select("source_path").distinct(), "source_path", "left_semi")
+
+
+# ---------------------------------------------------------------- rollups and diagnostics
+
+# Landed rows are recent; staged-row reports default to the last quarter of 2026.
+STAGED_START = dt.date(2026, 10, 1)
+STAGED_END = dt.date(2026, 12, 31)
+DEFAULTS.update({"staged_start": STAGED_START.isoformat(), "staged_end": STAGED_END.isoformat()})
+
+
+def seller_weekly_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.seller_weekly_sales(wh.fact, wh.dim_seller)
+
+
+def product_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.product_daily_sales(wh.fact, wh.dim_product)
+
+
+def shipping_weekly_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.shipping_weekly_share(wh.fact, wh.dim_shipping_company)
+
+
+def top_seller_per_week_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.top_seller_per_week(wh.fact, wh.dim_seller)
+
+
+def seller_week_over_week_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.seller_week_over_week(wh.fact, wh.dim_seller)
+
+
+def product_price_spread_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.product_price_spread(wh.fact, wh.dim_product)
+
+
+def seller_product_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    wh = _wh(spark, folder)
+    return rollups.seller_product_counts(wh.fact, wh.dim_seller, wh.dim_product)
+
+
+def duplicate_content_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import rollups
+
+    return rollups.duplicate_content_lines(read_table(spark, folder, "fact_sales_line"))
+
+
+def name_case_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import diagnostics
+
+    return diagnostics.name_case_variants(_landed(spark, folder), _wh(spark, folder))
+
+
+def changed_rows_on_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import diagnostics
+
+    return diagnostics.changed_rows_on_reload(_landed(spark, folder), _wh(spark, folder))
+
+
+def dq_summary_staged_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import diagnostics
+
+    return diagnostics.dq_summary_staged(_landed(spark, folder), STAGED_START, STAGED_END, TOL)
+
+
+def reconcile_period_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return reports.reconcile_period_totals(wh.fact, wh.dim_product, wh.dim_seller,
+                                           wh.dim_shipping_company, PERIOD_START, PERIOD_END)
+
+
+def weekly_sales_digest_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return reports.weekly_sales_digest(wh.fact, wh.dim_product, wh.dim_seller,
+                                       PERIOD_START, PERIOD_END)

@@ -204,6 +204,87 @@ def sales_detail(fact: DataFrame, dim_product: DataFrame, dim_seller: DataFrame,
     )
 
 
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Combine single-row frames with disjoint columns into one row.
+
+    The frames are stacked (each filling only its own columns) and reduced
+    by one global aggregate, so no join or cartesian product is planned.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = []
+    for f in frames:
+        cols += f.columns
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def reconcile_period_totals(fact: DataFrame, dim_product: DataFrame, dim_seller: DataFrame,
+                            dim_shipping: DataFrame, start, end) -> DataFrame:
+    """A period's revenue from each view, the orphan revenue between them, and a balance flag."""
+    s, e = as_date(start), as_date(end)
+    zero = F.lit(0).cast(SUM_MONEY)
+    lines = in_date_range(fact, s, e)
+
+    def total(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum("revenue"), zero).cast(SUM_MONEY).alias(name))
+
+    def orphan(dim: DataFrame, key: str, name: str) -> DataFrame:
+        lost = lines.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+        return lost.agg(F.coalesce(F.sum("line_total"), zero).cast(SUM_MONEY).alias(name))
+
+    summary = period_summary(fact, s, e).select("start_date", "end_date", "revenue")
+    row = one_row(
+        summary,
+        total(seller_ranking(fact, dim_seller, s, e), "seller_revenue"),
+        total(product_revenue(fact, dim_product, s, e), "product_revenue"),
+        total(shipping_breakdown(fact, dim_shipping, s, e), "shipping_revenue"),
+        total(daily_sales(lines), "daily_revenue"),
+        orphan(dim_seller, "seller_id", "orphan_seller_revenue"),
+        orphan(dim_product, "product_id", "orphan_product_revenue"),
+    )
+    r = F.col("revenue")
+    return row.withColumn(
+        "balanced",
+        (F.col("shipping_revenue") == r) & (F.col("daily_revenue") == r)
+        & (F.col("seller_revenue") + F.col("orphan_seller_revenue") == r)
+        & (F.col("product_revenue") + F.col("orphan_product_revenue") == r),
+    )
+
+
+def weekly_sales_digest(fact: DataFrame, dim_product: DataFrame, dim_seller: DataFrame,
+                        start, end) -> DataFrame:
+    """One-row digest: totals, top seller, top product, whole units as text and a message."""
+    s, e = as_date(start), as_date(end)
+    summary = period_summary(fact, s, e)
+    top_seller = seller_ranking(fact, dim_seller, s, e).limit(1).select(
+        F.col("seller_name").alias("top_seller"), F.col("revenue").alias("top_seller_revenue"))
+    top_product = top_products(fact, dim_product, s, e, 1).select(
+        F.col("product_code").alias("top_product"),
+        F.col("revenue").alias("top_product_revenue"),
+        F.col("units").alias("top_product_units"))
+    row = one_row(summary, top_seller, top_product)
+    units_text = F.bround("units", 0).cast("decimal(22,0)").cast("string")
+    message = F.concat_ws(
+        "; ",
+        F.format_string("Sales %s to %s: revenue %s, units %s, lines %d",
+                        F.col("start_date").cast("string"), F.col("end_date").cast("string"),
+                        F.col("revenue").cast("string"), units_text, F.col("line_count")),
+        F.when(F.col("top_seller").isNotNull(),
+               F.format_string("top seller %s (%s)", F.col("top_seller"),
+                               F.col("top_seller_revenue").cast("string"))),
+        F.when(F.col("top_product").isNotNull(),
+               F.format_string("top product %s (%s)", F.col("top_product"),
+                               F.col("top_product_revenue").cast("string"))),
+    )
+    return row.select(
+        "start_date", "end_date", "revenue", "units", "line_count", "top_seller",
+        "top_seller_revenue", "top_product", "top_product_revenue", "top_product_units",
+        units_text.alias("units_text"), message.alias("message"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the reports return, used by the
 # test-suite as an independent check.  $start and $end are ISO dates; the
 # tables are views named after the warehouse tables.
@@ -290,3 +371,38 @@ JOIN dim_product p ON f.product_id = p.product_id
 JOIN dim_seller s ON f.seller_id = s.seller_id
 LEFT JOIN dim_shipping_company c ON f.shipping_company_id = c.shipping_company_id
 """
+
+
+RECONCILE_PERIOD_TOTALS_SQL = """
+WITH l AS (SELECT * FROM fact_sales_line WHERE sale_date BETWEEN DATE '$start' AND DATE '$end'),
+t AS (
+  SELECT CAST(COALESCE(SUM(line_total), 0) AS DECIMAL(22,2)) AS revenue,
+    CAST(COALESCE(SUM(line_total) FILTER (WHERE seller_id IN (SELECT seller_id FROM dim_seller)), 0)
+      AS DECIMAL(22,2)) AS seller_revenue,
+    CAST(COALESCE(SUM(line_total) FILTER (WHERE product_id IN (SELECT product_id FROM dim_product)), 0)
+      AS DECIMAL(22,2)) AS product_revenue,
+    CAST(COALESCE(SUM(line_total), 0) AS DECIMAL(22,2)) AS shipping_revenue,
+    CAST(COALESCE(SUM(line_total), 0) AS DECIMAL(22,2)) AS daily_revenue,
+    CAST(COALESCE(SUM(line_total) FILTER (WHERE seller_id NOT IN (SELECT seller_id FROM dim_seller)), 0)
+      AS DECIMAL(22,2)) AS orphan_seller_revenue,
+    CAST(COALESCE(SUM(line_total) FILTER (WHERE product_id NOT IN (SELECT product_id FROM dim_product)), 0)
+      AS DECIMAL(22,2)) AS orphan_product_revenue
+  FROM l)
+SELECT DATE '$start' AS start_date, DATE '$end' AS end_date, *,
+  shipping_revenue = revenue AND daily_revenue = revenue
+  AND seller_revenue + orphan_seller_revenue = revenue
+  AND product_revenue + orphan_product_revenue = revenue AS balanced
+FROM t
+"""
+
+WEEKLY_SALES_DIGEST_SQL = f"""
+WITH s AS ({PERIOD_SUMMARY_SQL}),
+ts AS (SELECT * FROM ({SELLER_RANKING_SQL}) LIMIT 1),
+tp AS (SELECT * FROM ({TOP_PRODUCTS_SQL.replace("$limit", "1")}) LIMIT 1)
+SELECT s.start_date, s.end_date, s.revenue, s.units, s.line_count,
+  ts.seller_name AS top_seller, ts.revenue AS top_seller_revenue,
+  tp.product_code AS top_product, tp.revenue AS top_product_revenue,
+  tp.units AS top_product_units,
+  CAST(CAST(round_even(s.units, 0) AS DECIMAL(22,0)) AS VARCHAR) AS units_text
+FROM s LEFT JOIN ts ON true LEFT JOIN tp ON true
+"""
