@@ -391,3 +391,27 @@ def weekly_sales_digest_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return reports.weekly_sales_digest(wh.fact, wh.dim_product, wh.dim_seller,
                                        PERIOD_START, PERIOD_END)
+
+
+# ---------------------------------------------------------------- logged report calls
+
+def validate_report_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import requests
+
+    return requests.validate_report_requests(read_table(spark, folder, "report_requests"))
+
+
+def answer_summary_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import requests
+
+    return requests.answer_summary_requests(read_table(spark, folder, "report_requests"),
+                                            read_table(spark, folder, "fact_sales_line"))
+
+
+def answer_report_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import requests
+
+    wh = _wh(spark, folder)
+    return requests.answer_report_requests(read_table(spark, folder, "report_requests"),
+                                           wh.fact, wh.dim_product, wh.dim_seller,
+                                           wh.dim_shipping_company)
