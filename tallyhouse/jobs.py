@@ -415,3 +415,25 @@ def answer_report_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return requests.answer_report_requests(read_table(spark, folder, "report_requests"),
                                            wh.fact, wh.dim_product, wh.dim_seller,
                                            wh.dim_shipping_company)
+
+
+# ---------------------------------------------------------------- maintenance
+
+def reset_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import maintenance
+
+    return maintenance.reset_warehouse(_working_copy(spark, folder))
+
+
+def rebuild_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import maintenance
+
+    rows, files = _landing(spark, folder)
+    return maintenance.rebuild_warehouse(rows, files, _working_copy(spark, folder), LOAD_TIME)
+
+
+def backfill_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import maintenance
+
+    rows, files = _landing(spark, folder)
+    return maintenance.backfill_by_month(rows, files, _working_copy(spark, folder), LOAD_TIME)

@@ -590,3 +590,50 @@ SELECT source_file,
 FROM keys k GROUP BY source_file
 """
 LOAD_STATS_SQL = LOAD_STATS_SQL.replace("{staged}", _load_cte().split(",\nfiles AS")[0])
+
+_QUARANTINE_CTE = _load_cte().split(",\nrow_stats AS")[0] + """,
+judged AS (
+  SELECT s.*, d.time_raw, d.product_raw, d.seller_raw, d.unit_price_raw, d.units_raw,
+    d.total_raw, d.shipping_raw,
+    CASE WHEN NOT coalesce(f.header_ok, false) THEN 'missing_header'
+         WHEN s.issue IN ('bad_time', 'bad_number', 'constraint') THEN s.issue END AS reason,
+    coalesce(f.header_ok, false) AS header_ok
+  FROM staged s
+  JOIN distinct_rows d ON s.source_path = d.source_path
+    AND s.source_row_number = d.source_row_number AND s.file_modified_at = d.file_modified_at
+  LEFT JOIN files f ON s.source_path = f.source_path),
+good AS (
+  SELECT j.source_path, j.source_file, j.source_row_number,
+    coalesce(f.modified_at, j.file_modified_at) AS modified_at,
+    row_number() OVER (PARTITION BY j.source_file, j.source_row_number
+                       ORDER BY coalesce(f.modified_at, j.file_modified_at), j.source_path) = 1
+      AS first_of_key,
+    EXISTS (SELECT 1 FROM fact_sales_line x WHERE x.source_file = j.source_file
+            AND x.source_row_number = j.source_row_number) AS in_fact
+  FROM judged j LEFT JOIN files f ON j.source_path = f.source_path
+  WHERE j.header_ok AND j.issue IS NULL)"""
+
+IMPORT_SALES_QUARANTINE_SQL = f"""
+WITH {_QUARANTINE_CTE}
+SELECT source_path, source_file, source_row_number, reason, time_raw, product_raw, seller_raw,
+  unit_price_raw, units_raw, total_raw, shipping_raw
+FROM judged WHERE reason IS NOT NULL
+"""
+
+LOAD_ACCOUNTING_SQL = f"""
+WITH {_QUARANTINE_CTE},
+per_path AS (
+  SELECT source_path, COUNT(DISTINCT source_row_number) AS rows_read,
+    COUNT(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+    COUNT(*) FILTER (WHERE reason IS NULL AND issue = 'incomplete') AS dropped
+  FROM judged GROUP BY source_path),
+loads AS (
+  SELECT source_path, COUNT(*) FILTER (WHERE first_of_key AND NOT in_fact) AS inserted,
+    COUNT(*) FILTER (WHERE NOT (first_of_key AND NOT in_fact)) AS skipped
+  FROM good GROUP BY source_path)
+SELECT p.source_path, p.rows_read, p.quarantined, p.dropped,
+  coalesce(l.inserted, 0) AS inserted, coalesce(l.skipped, 0) AS skipped,
+  p.rows_read = p.quarantined + p.dropped + coalesce(l.inserted, 0) + coalesce(l.skipped, 0)
+    AS balanced
+FROM per_path p LEFT JOIN loads l ON p.source_path = l.source_path
+"""

@@ -21,6 +21,9 @@ CASES = {
     "append_new_lines": (jobs.append_new_lines_job, load.APPEND_NEW_LINES_SQL),
     "new_members_by_file": (jobs.new_members_by_file_job, load.NEW_MEMBERS_BY_FILE_SQL),
     "load_stats": (jobs.load_stats_job, load.LOAD_STATS_SQL),
+    "import_sales_quarantine": (jobs.import_sales_quarantine_job,
+                                load.IMPORT_SALES_QUARANTINE_SQL),
+    "load_accounting": (jobs.load_accounting_job, load.LOAD_ACCOUNTING_SQL),
 }
 
 
