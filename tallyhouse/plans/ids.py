@@ -1,11 +1,11 @@
 """Dense, deterministic surrogate ids in a total order, without a one-task window.
 
-Rows are range-partitioned and sorted on the ordering key, then checkpointed
-so the partitioning is fixed even if executors are lost.  Each row's position
-inside its partition comes from ``monotonically_increasing_id`` (whose low
-bits count rows within a partition); per-partition row counts, one number per
-partition, give each partition's offset.  The resulting ids are
-``start + 1 .. start + n`` in key order, whatever the input partitioning.
+Rows are range-partitioned and sorted on the ordering key; each row's
+partition number and its position inside the partition are then written out
+with the rows, which fixes them even if executors are lost later.
+Per-partition row counts, one number per partition, give each partition's
+offset.  The resulting ids are ``start + 1 .. start + n`` in key order,
+whatever the input partitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.store import materialize
+
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
@@ -25,17 +27,20 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, start: in
     safe to broadcast.
     """
     spark = df.sparkSession
-    ordered = (
+    # monotonically_increasing_id holds the partition in its high bits and the
+    # row's index within the (sorted) partition in its low 33 bits.
+    tagged = (
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
-        .checkpoint(eager=True)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_MASK)))
+        .drop("_mid")
     )
+    fixed = materialize(tagged, "ordered")
     counts = sorted(
         (r["_pid"], r["n"])
-        for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
     )
     offsets, running = [], int(start)
     for pid, n in counts:
@@ -43,7 +48,7 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, start: in
         running += int(n)
     offset_df = spark.createDataFrame(offsets, "_pid long, _offset long")
     return (
-        ordered.join(F.broadcast(offset_df), "_pid", "left")
+        fixed.join(F.broadcast(offset_df), "_pid", "left")
         .withColumn(id_col, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint"))
-        .drop("_mid", "_pid", "_local", "_offset")
+        .drop("_pid", "_local", "_offset")
     )

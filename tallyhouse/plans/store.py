@@ -161,3 +161,17 @@ class WarehouseStore:
         for name in WAREHOUSE_TABLES:
             store.append(name, read_table(spark, source_folder, name))
         return store
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the frame's lineage (later writes to the warehouse cannot change
+    it, and a lost executor re-reads the table instead of re-running the plan)
+    and is much cheaper than an RDD checkpoint: columnar, compressed, and
+    readable with column pruning.
+    """
+    spark = df.sparkSession
+    path = new_scratch_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
