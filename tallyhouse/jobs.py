@@ -437,3 +437,48 @@ def backfill_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
 
     rows, files = _landing(spark, folder)
     return maintenance.backfill_by_month(rows, files, _working_copy(spark, folder), LOAD_TIME)
+
+
+# ---------------------------------------------------------------- estimates and forecasts
+
+def approx_distinct_products_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import approx
+
+    return approx.approx_distinct_products_weekly(read_table(spark, folder, "fact_sales_line"))
+
+
+def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import approx
+
+    wh = _wh(spark, folder)
+    return approx.approx_price_quantiles(wh.fact, wh.dim_product)
+
+
+def approx_frequent_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import approx
+
+    return approx.approx_frequent_products(read_table(spark, folder, "fact_sales_line"))
+
+
+def forecast_weekly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import forecast
+
+    wh = _wh(spark, folder)
+    return forecast.forecast_weekly_revenue(wh.fact, wh.dim_seller)
+
+
+# ---------------------------------------------------------------- bundles
+
+def export_weekly_report_bundle_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import bundle
+    from tallyhouse.plans.store import new_scratch_folder
+
+    return bundle.export_weekly_report_bundle(_wh(spark, folder), PERIOD_START, PERIOD_END,
+                                              new_scratch_folder(spark, "reports"))
+
+
+def dashboard_report_pack_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import bundle
+
+    return bundle.dashboard_report_pack(_wh(spark, folder), PERIOD_START, PERIOD_END,
+                                        TOP_LIMIT, TOL)
