@@ -226,17 +226,6 @@ def write_plan(plan: LoadPlan, store: WarehouseStore) -> None:
     store.append("fact_sales_line", plan.new_lines)
 
 
-def _materialize(plan: LoadPlan) -> LoadPlan:
-    """Make sure nothing a plan will write can be re-planned from the tables it writes.
-
-    The kept rows and every numbered frame are already checkpointed while
-    planning (ids are assigned over checkpointed, range-partitioned data) and
-    the outcome reads only the landed tables and the kept rows, so the plan is
-    already cut from the warehouse's lineage; this only checks that.
-    """
-    return plan
-
-
 BATCH_COLUMNS = ["source_path", "source_file", "status", "reason", "rows_read", "dropped",
                  "inserted", "skipped"]
 
@@ -244,8 +233,7 @@ BATCH_COLUMNS = ["source_path", "source_file", "status", "reason", "rows_read",
 def load_batch(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                at: dt.datetime | None = None) -> LoadPlan:
     """Plan, checkpoint and write a workbook-level load; returns the applied plan."""
-    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
-    plan = _materialize(plan_load(staged, sheet_files, store.snapshot(), at))
+    plan = plan_batch_rows(sheet_rows, sheet_files, store, at)
     write_plan(plan, store)
     return plan
 
@@ -293,6 +281,39 @@ def quarantine_rows(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
     )
 
 
+def plan_batch_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
+                    at: dt.datetime | None = None) -> LoadPlan:
+    """Stage the rows as a written table and plan a workbook-level load, writing nothing."""
+    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
+    return plan_load(staged, sheet_files, store.snapshot(), at)
+
+
+def plan_quarantine_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
+                         at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame]:
+    """Plan a per-row load and its quarantined rows, writing nothing to the warehouse."""
+    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
+    plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
+    quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
+    return plan, quarantined
+
+
+def write_quarantine_plan(plan: LoadPlan, quarantined: DataFrame, store: WarehouseStore) -> None:
+    """Append the quarantined rows (once each), then the plan's members and lines."""
+    _append_quarantine(store, quarantined)
+    write_plan(plan, store)
+
+
+def load_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
+                    at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame, DataFrame]:
+    """Plan and write a per-row load; returns the plan, the quarantined rows and the staged rows."""
+    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
+    plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
+    quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
+    _append_quarantine(store, quarantined)
+    write_plan(plan, store)
+    return plan, quarantined, staged
+
+
 def import_sales_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                             at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Load every good row and set aside each bad row with its reason.
@@ -300,12 +321,7 @@ def import_sales_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store
     Returns (quarantined rows, per-workbook accounting).  Quarantined rows are
     also appended to the warehouse's ``quarantine`` dataset, once per row.
     """
-    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
-    plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
-    quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
-    plan = _materialize(plan)
-    _append_quarantine(store, quarantined)
-    write_plan(plan, store)
+    plan, quarantined, staged = load_quarantine(sheet_rows, sheet_files, store, at)
     q_counts = quarantined.groupBy("source_path").agg(F.count(F.lit(1)).alias("_q"))
     drop_counts = staged.groupBy("source_path").agg(
         F.count_if(F.col("issue") == "incomplete").alias("_d"))
