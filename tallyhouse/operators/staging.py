@@ -33,8 +33,14 @@ ISSUE_ORDER = ["bad_time", "incomplete", "bad_number", "constraint"]
 
 
 def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Landed rows with identical repeats collapsed (one per path, row and file time)."""
-    return sheet_rows.dropDuplicates(ROW_KEY)
+    """Landed rows with identical repeats collapsed (one per path, row and file time).
+
+    Rows equal in path, row number and file time are whole copies, so a
+    distinct over all cells collapses exactly those; it runs as a hash
+    aggregate on the grouping keys alone, with a map-side pre-aggregation
+    that removes copies before the shuffle.
+    """
+    return sheet_rows.distinct()
 
 
 def parse_sale_time(sheet_rows: DataFrame) -> DataFrame:

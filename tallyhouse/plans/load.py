@@ -119,25 +119,47 @@ def _existing_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _max_id(df: DataFrame, col: str) -> int:
-    row = df.agg(F.max(col).alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def new_dimension_members(kept: DataFrame, dim: DataFrame, dimension: str,
-                          created_at: dt.datetime) -> DataFrame:
-    """Names of kept rows absent from the dimension, with ids in first-appearance order."""
-    _, id_col, name_col, _ = DIMENSIONS[dimension]
-    src = NAME_COLUMNS[dimension]
-    first = (
-        kept.where(F.col(src).isNotNull())
-        .groupBy(F.col(src).alias(name_col))
-        .agg(F.min(F.struct(*LOAD_ORDER)).alias("_first"))
-        .join(dim.select(name_col).where(F.col(name_col).isNotNull()), name_col, "left_anti")
-        .select(name_col, *[F.col(f"_first.{c}").alias(c) for c in LOAD_ORDER])
-    )
-    numbered = number_in_order(first, LOAD_ORDER, id_col, _max_id(dim, id_col))
-    return numbered.select(id_col, name_col, F.lit(created_at).alias("created_at"))
+def _max_ids(wh: Warehouse) -> dict[str, int]:
+    """Largest id of the fact and each dimension (0 when empty), in one job."""
+    parts = [wh.fact.agg(F.lit("line").alias("t"), F.max("line_id").alias("m"))]
+    for dimension, (_, id_col, _, _) in DIMENSIONS.items():
+        parts.append(wh.dim(dimension).agg(F.lit(dimension).alias("t"), F.max(id_col).alias("m")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["m"] or 0) for r in out.collect()}
+
+
+def new_dimension_members(kept: DataFrame, wh: Warehouse, created_at: dt.datetime,
+                          max_ids: dict[str, int]) -> dict[str, DataFrame]:
+    """Names of kept rows absent from their dimension, with ids in first-appearance order.
+
+    The three dimensions are numbered in one pass: candidates are stacked
+    with a dimension tag, and numbering restarts per dimension after its
+    largest existing id.
+    """
+    candidates = None
+    for dimension in ("product", "seller", "shipping_company"):
+        _, _, name_col, _ = DIMENSIONS[dimension]
+        src = NAME_COLUMNS[dimension]
+        first = (
+            kept.where(F.col(src).isNotNull())
+            .groupBy(F.col(src).alias("name"))
+            .agg(F.min(F.struct(*LOAD_ORDER)).alias("_first"))
+            .join(wh.dim(dimension).select(F.col(name_col).alias("name"))
+                  .where(F.col("name").isNotNull()), "name", "left_anti")
+            .select(F.lit(dimension).alias("dimension"), "name",
+                    *[F.col(f"_first.{c}").alias(c) for c in LOAD_ORDER])
+        )
+        candidates = first if candidates is None else candidates.unionByName(first)
+    numbered = number_in_order(candidates, LOAD_ORDER, "_id", max_ids, group_col="dimension")
+    out = {}
+    for dimension in ("product", "seller", "shipping_company"):
+        _, id_col, name_col, _ = DIMENSIONS[dimension]
+        out[dimension] = numbered.where(F.col("dimension") == dimension).select(
+            F.col("_id").alias(id_col), F.col("name").alias(name_col),
+            F.lit(created_at).alias("created_at"))
+    return out
 
 
 def _resolve(kept: DataFrame, dim: DataFrame, new: DataFrame, dimension: str) -> DataFrame:
@@ -175,14 +197,13 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
         "_new", F.col("_first") & F.col("_in_fact").isNull())
     kept = materialize(kept, "kept")
 
-    members = {}
+    max_ids = _max_ids(wh)
+    members = new_dimension_members(kept, wh, at, max_ids)
     for dimension in ("product", "seller", "shipping_company"):
-        members[dimension] = new_dimension_members(kept, wh.dim(dimension), dimension, at)
         kept = _resolve(kept, wh.dim(dimension), members[dimension], dimension)
 
-    last_line = _max_id(wh.fact, "line_id")
     new_rows = kept.where("_new")
-    new_lines = number_in_order(new_rows, LOAD_ORDER, "line_id", last_line).select(
+    new_lines = number_in_order(new_rows, LOAD_ORDER, "line_id", max_ids["line"]).select(
         "line_id", "sale_time", utc_date("sale_time").alias("sale_date"),
         "product_id", "seller_id", "shipping_company_id", "unit_price", "units", "line_total",
         "source_file", "source_row_number", F.lit(at).alias("ingested_at"),

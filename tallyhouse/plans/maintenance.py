@@ -121,11 +121,13 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
     return read_latest(spark, progress_path, BACKFILL_SCHEMA).orderBy("month")
 
 
-def resume_report(kept: DataFrame, fact_before: DataFrame, fact_after: DataFrame) -> DataFrame:
+def resume_report(kept: DataFrame, loaded: DataFrame, fact_before: DataFrame,
+                  fact_after: DataFrame) -> DataFrame:
     """Per loaded workbook: its kept keys present in the fact and lines written beyond one per key.
 
     ``kept`` is the kept rows of the loaded workbooks (source_path and source
-    key); lines present before the load began are not counted as extra.
+    key) and ``loaded`` their paths; lines present before the load began are
+    not counted as extra.
     """
     keys = ["source_file", "source_row_number"]
     old = fact_before.groupBy(*keys).agg(F.count(F.lit(1)).alias("_old"))
@@ -140,10 +142,15 @@ def resume_report(kept: DataFrame, fact_before: DataFrame, fact_after: DataFrame
         )
     )
     written = F.col("_now") - F.col("_old")
-    return per_key.groupBy("source_path").agg(
+    per_book = per_key.groupBy("source_path").agg(
         F.count_if(F.col("_now") > 0).alias("keys_in_fact"),
         F.sum(F.when(F.col("_old") > 0, written).otherwise(
-            F.greatest(written - F.lit(1), F.lit(0)))).cast("bigint").alias("extra_lines"),
+            F.greatest(written - F.lit(1), F.lit(0)))).alias("extra_lines"),
+    )
+    return loaded.select("source_path").distinct().join(per_book, "source_path", "left").select(
+        "source_path",
+        F.coalesce("keys_in_fact", F.lit(0)).cast("bigint").alias("keys_in_fact"),
+        F.coalesce("extra_lines", F.lit(0)).cast("bigint").alias("extra_lines"),
     )
 
 
