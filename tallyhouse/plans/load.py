@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +100,14 @@ class LoadPlan:
     kept: DataFrame             # kept rows with load order, ids and flags
     new_members: dict           # dimension -> DataFrame(id, name, created_at)
     new_lines: DataFrame        # fact-shaped rows to append
-    quarantined: DataFrame | None = None
+    staged: DataFrame | None = None
+
+    def release(self) -> "LoadPlan":
+        """Write the outcome as a table and drop the cached staged rows."""
+        self.outcome = materialize(self.outcome, "outcome")
+        if self.staged is not None:
+            self.staged.unpersist()
+        return self
 
 
 def _first_in_load_order(kept: DataFrame) -> DataFrame:
@@ -228,7 +236,8 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
             F.when(loaded, F.coalesce("_skipped", F.lit(0))).cast("bigint").alias("skipped"),
             "modified_at",
         )
-    return LoadPlan(outcome=outcome, kept=kept, new_members=members, new_lines=new_lines)
+    return LoadPlan(outcome=outcome, kept=kept, new_members=members, new_lines=new_lines,
+                    staged=staged)
 
 
 def write_plan(plan: LoadPlan, store: WarehouseStore) -> None:
@@ -256,7 +265,7 @@ def load_batch(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseSt
     """Plan, checkpoint and write a workbook-level load; returns the applied plan."""
     plan = plan_batch_rows(sheet_rows, sheet_files, store, at)
     write_plan(plan, store)
-    return plan
+    return plan.release()
 
 
 def import_sales_batch(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
@@ -302,17 +311,25 @@ def quarantine_rows(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
     )
 
 
+def staged_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Staged landed rows, kept in executor memory (spilling to disk) for the load's passes.
+
+    Staging reads only the landed tables, which a load never writes, so a
+    lost cached block is simply recomputed from them.
+    """
+    return stage_rows(distinct_rows(sheet_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def plan_batch_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                     at: dt.datetime | None = None) -> LoadPlan:
-    """Stage the rows as a written table and plan a workbook-level load, writing nothing."""
-    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
-    return plan_load(staged, sheet_files, store.snapshot(), at)
+    """Stage the rows and plan a workbook-level load, writing nothing."""
+    return plan_load(staged_rows(sheet_rows), sheet_files, store.snapshot(), at)
 
 
 def plan_quarantine_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                          at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame]:
     """Plan a per-row load and its quarantined rows, writing nothing to the warehouse."""
-    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
+    staged = staged_rows(sheet_rows)
     plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
     quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
     return plan, quarantined
@@ -327,7 +344,7 @@ def write_quarantine_plan(plan: LoadPlan, quarantined: DataFrame, store: Warehou
 def load_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                     at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame, DataFrame]:
     """Plan and write a per-row load; returns the plan, the quarantined rows and the staged rows."""
-    staged = materialize(stage_rows(distinct_rows(sheet_rows)), "staged")
+    staged = staged_rows(sheet_rows)
     plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
     quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
     _append_quarantine(store, quarantined)

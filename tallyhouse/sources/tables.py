@@ -27,11 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     column so date filters can prune whole months.
     """
     schema = TABLE_SCHEMAS[name]
-    reader = spark.read
-    df = reader.parquet(table_path(folder, name))
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    df = spark.read.schema(schema).parquet(table_path(folder, name))
+    cols = [f.name for f in schema.fields]
     if "sale_month" in df.columns:
-        cols.append(F.col("sale_month"))
+        cols.append("sale_month")
     return df.select(*cols)
 
 
