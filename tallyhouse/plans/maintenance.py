@@ -191,3 +191,34 @@ UNION ALL SELECT 'dim_seller', COUNT(*), MIN(seller_id), MAX(seller_id) FROM new
 UNION ALL SELECT 'dim_shipping_company', COUNT(*), MIN(shipping_company_id),
   MAX(shipping_company_id) FROM new_carrier
 """
+
+
+BACKFILL_BY_MONTH_SQL = f"""
+WITH {load.LOAD_PLAN_CTE},
+months AS (
+  SELECT source_path, substr(source_file, 7, 7) AS month FROM wb
+  WHERE regexp_matches(source_file, '^sales_[0-9]{{4}}-[0-9]{{2}}_')
+    AND TRY_CAST(substr(source_file, 7, 7) || '-01' AS DATE) IS NOT NULL),
+k AS (
+  SELECT s.source_path, m.month,
+    row_number() OVER (PARTITION BY s.source_file, s.source_row_number
+                       ORDER BY m.month, w.modified_at, s.source_path) = 1 AS first_of_key,
+    EXISTS (SELECT 1 FROM fact_sales_line f WHERE f.source_file = s.source_file
+            AND f.source_row_number = s.source_row_number) AS in_fact
+  FROM staged s JOIN wb w ON s.source_path = w.source_path
+  JOIN months m ON s.source_path = m.source_path
+  WHERE s.issue IS NULL AND w.reason IS NULL),
+per_month AS (
+  SELECT m.month, COUNT(*) FILTER (WHERE w.reason IS NULL) AS workbooks_loaded,
+    COUNT(*) FILTER (WHERE w.reason IS NOT NULL) AS workbooks_rejected
+  FROM months m JOIN wb w ON m.source_path = w.source_path GROUP BY m.month),
+ins AS (
+  SELECT month, COUNT(*) FILTER (WHERE first_of_key AND NOT in_fact) AS inserted,
+    COUNT(*) FILTER (WHERE NOT (first_of_key AND NOT in_fact)) AS skipped
+  FROM k GROUP BY month)
+SELECT p.month, p.workbooks_loaded, p.workbooks_rejected, coalesce(i.inserted, 0) AS inserted,
+  coalesce(i.skipped, 0) AS skipped,
+  (SELECT COUNT(*) FROM fact_sales_line)
+    + SUM(coalesce(i.inserted, 0)) OVER (ORDER BY p.month) AS fact_rows_after
+FROM per_month p LEFT JOIN ins i ON p.month = i.month
+"""
