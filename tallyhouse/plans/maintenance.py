@@ -166,7 +166,7 @@ def dimension_names_twice(store: WarehouseStore) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the test-suite.
 
 RESET_WAREHOUSE_SQL = """
-SELECT 'fact_sales_line' AS table_name, COUNT(*) AS rows_before, 0 AS rows_after
+SELECT 'fact_sales_line' AS table_name, COUNT(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after
 FROM fact_sales_line
 UNION ALL SELECT 'dim_product', COUNT(*), 0 FROM dim_product
 UNION ALL SELECT 'dim_seller', COUNT(*), 0 FROM dim_seller
@@ -218,7 +218,7 @@ ins AS (
   FROM k GROUP BY month)
 SELECT p.month, p.workbooks_loaded, p.workbooks_rejected, coalesce(i.inserted, 0) AS inserted,
   coalesce(i.skipped, 0) AS skipped,
-  (SELECT COUNT(*) FROM fact_sales_line)
-    + SUM(coalesce(i.inserted, 0)) OVER (ORDER BY p.month) AS fact_rows_after
+  CAST((SELECT COUNT(*) FROM fact_sales_line)
+    + SUM(coalesce(i.inserted, 0)) OVER (ORDER BY p.month) AS BIGINT) AS fact_rows_after
 FROM per_month p LEFT JOIN ins i ON p.month = i.month
 """
