@@ -482,3 +482,8 @@ def dashboard_report_pack_job(spark: SparkSession, folder: str) -> DataFrame:
 
     return bundle.dashboard_report_pack(_wh(spark, folder), PERIOD_START, PERIOD_END,
                                         TOP_LIMIT, TOL)
+
+
+def late_landing_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.late_landing_workbooks(read_table(spark, folder, "sheet_files"),
+                                          _landed(spark, folder))

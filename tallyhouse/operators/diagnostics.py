@@ -93,10 +93,11 @@ def changed_rows_on_reload(sheet_rows: DataFrame, wh: Warehouse) -> DataFrame:
     Each key's stored line is the one with the smallest line_id, chosen by a
     single aggregate over the fact lines of the landed base names.
     """
+    from tallyhouse.plans.load import fact_lines_of_files
+
     staged = good_staged_rows(sheet_rows)
-    files = staged.select("source_file").distinct()
     stored = (
-        wh.fact.join(files, "source_file", "left_semi")
+        fact_lines_of_files(wh.fact, staged)
         .groupBy("source_file", "source_row_number")
         .agg(F.min(F.struct("line_id", "sale_time", "product_id", "seller_id",
                             "shipping_company_id", "unit_price", "units", "line_total"))

@@ -428,3 +428,50 @@ SELECT c.source_file, c.paths,
   (SELECT COUNT(*) FROM per_row p WHERE p.source_file = c.source_file) AS conflicting_rows
 FROM coll c
 """
+
+
+def late_landing_workbooks(sheet_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Workbooks that landed after the month their base name reports had ended.
+
+    One row per workbook whose ``sales_yyyy-MM_`` month is known and whose
+    modification day (UTC) falls after that month's last day: source_path,
+    file_month, landed_date, days_late (days after the month's end) and
+    months_late (whole calendar months between the two months).
+    """
+    books = (
+        sheet_files.select("source_path", "source_file", "modified_at")
+        .unionByName(sheet_rows.select("source_path", "source_file",
+                                       F.col("file_modified_at").alias("modified_at")))
+        .groupBy("source_path").agg(F.first("source_file").alias("source_file"),
+                                    F.max("modified_at").alias("modified_at"))
+    )
+    dated = books.select(
+        "source_path", file_month_col().alias("file_month"),
+        utc_date("modified_at").alias("landed_date"))
+    month_end = F.last_day("file_month")
+    return dated.where(F.col("file_month").isNotNull() & (F.col("landed_date") > month_end)).select(
+        "source_path", "file_month", "landed_date",
+        F.datediff("landed_date", month_end).alias("days_late"),
+        (F.months_between(F.trunc("landed_date", "month"), "file_month")).cast("int")
+        .alias("months_late"),
+    )
+
+
+LATE_LANDING_WORKBOOKS_SQL = """
+WITH books AS (
+  SELECT source_path, any_value(source_file) AS source_file, max(modified_at) AS modified_at
+  FROM (SELECT source_path, source_file, modified_at FROM sheet_files
+        UNION ALL SELECT source_path, source_file, file_modified_at FROM sheet_rows)
+  GROUP BY source_path),
+d AS (
+  SELECT source_path,
+    CASE WHEN regexp_matches(source_file, '^sales_[0-9]{4}-[0-9]{2}_')
+         THEN TRY_CAST(substr(source_file, 7, 7) || '-01' AS DATE) END AS file_month,
+    CAST(timezone('UTC', modified_at) AS DATE) AS landed_date
+  FROM books)
+SELECT source_path, file_month, landed_date,
+  CAST(landed_date - last_day(file_month) AS INTEGER) AS days_late,
+  CAST(datediff('month', file_month, CAST(date_trunc('month', landed_date) AS DATE)) AS INTEGER)
+    AS months_late
+FROM d WHERE file_month IS NOT NULL AND landed_date > last_day(file_month)
+"""

@@ -116,12 +116,30 @@ def _first_in_load_order(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_first", F.row_number().over(w) == 1)
 
 
+# Up to this many distinct base names, a batch's names are pushed into the
+# fact scan as a literal IN filter, so Parquet statistics skip row groups of
+# other files; beyond it the names are applied with a semi-join.
+MAX_PUSHED_FILES = 10_000
+
+
+def fact_lines_of_files(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fact rows whose base name occurs in ``batch`` (never restricted by date).
+
+    An edited re-landed row may have a new date, so only the base name can
+    narrow the fact.  Up to ``MAX_PUSHED_FILES`` names (a checked bound) are
+    read to the driver and pushed down; more names use a semi-join instead.
+    """
+    files = batch.select("source_file").distinct()
+    names = [r["source_file"] for r in files.limit(MAX_PUSHED_FILES + 1).collect()]
+    if len(names) <= MAX_PUSHED_FILES:
+        return fact.where(F.col("source_file").isin(names))
+    return fact.join(files, "source_file", "left_semi")
+
+
 def _existing_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct fact source keys whose base name occurs in the batch."""
-    files = batch.select("source_file").distinct()
     return (
-        fact.select(*SOURCE_KEY)
-        .join(files, "source_file", "left_semi")
+        fact_lines_of_files(fact.select(*SOURCE_KEY), batch)
         .distinct()
         .withColumn("_in_fact", F.lit(True))
     )

@@ -23,6 +23,8 @@ CASES = {
     "late_arriving_lines": (jobs.late_arriving_lines_job, staging.LATE_ARRIVING_LINES_SQL),
     "source_path_collisions": (jobs.source_path_collisions_job,
                                staging.SOURCE_PATH_COLLISIONS_SQL),
+    "late_landing_workbooks": (jobs.late_landing_workbooks_job,
+                               staging.LATE_LANDING_WORKBOOKS_SQL),
 }
 
 
