@@ -219,7 +219,7 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
         .join(eligible.select("source_path", "source_file", "modified_at"), "source_path")
     )
     kept = _first_in_load_order(kept)
-    kept = kept.join(_existing_keys(wh.fact, kept), SOURCE_KEY, "left").withColumn(
+    kept = kept.join(_existing_keys(wh.fact, staged), SOURCE_KEY, "left").withColumn(
         "_new", F.col("_first") & F.col("_in_fact").isNull())
     kept = materialize(kept, "kept")
 
