@@ -148,7 +148,7 @@ def dq_summary_staged(sheet_rows: DataFrame, start, end, tol=DEFAULT_TOL) -> Dat
                              carrier_missing=F.col("company_name").isNull())
 
 
-# Reference SQL (DuckDB dialect) for the test-suite.
+# Expected-result SQL (DuckDB dialect) for the test-suite.
 
 def _staged_cte() -> str:
     from tallyhouse.operators.staging import STAGED_ROWS_CTE

@@ -285,7 +285,7 @@ def weekly_sales_digest(fact: DataFrame, dim_product: DataFrame, dim_seller: Dat
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the reports return, used by the
+# Expected-result SQL (DuckDB dialect) stating what the reports return, used by the
 # test-suite as an independent check.  $start and $end are ISO dates; the
 # tables are views named after the warehouse tables.
 

@@ -163,7 +163,7 @@ def duplicate_content_lines(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the test-suite.
+# Expected-result SQL (DuckDB dialect) for the test-suite.
 
 SELLER_WEEKLY_SALES_SQL = """
 SELECT s.seller_name, CAST(date_trunc('week', f.sale_date) AS DATE) AS week_start_monday,

@@ -252,7 +252,7 @@ def source_path_collisions(sheet_files: DataFrame, sheet_rows: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB dialect) for the test-suite, stating the staging rules
+# Expected-result SQL (DuckDB dialect) for the test-suite, stating the staging rules
 # independently of the Spark expressions above.
 
 def _sql_strip(x: str) -> str:

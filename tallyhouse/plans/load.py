@@ -471,7 +471,7 @@ def fact_columns(df: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the test-suite.  It restates the load
+# Expected-result SQL (DuckDB dialect) for the test-suite.  It restates the load
 # rules over the landed tables and the warehouse as it was before the load;
 # $load_time is the load's timestamp.
 

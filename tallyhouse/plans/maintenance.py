@@ -163,7 +163,7 @@ def dimension_names_twice(store: WarehouseStore) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# Reference SQL (DuckDB dialect) for the test-suite.
+# Expected-result SQL (DuckDB dialect) for the test-suite.
 
 RESET_WAREHOUSE_SQL = """
 SELECT 'fact_sales_line' AS table_name, COUNT(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after

@@ -1,4 +1,4 @@
-"""Batch loads compared with reference SQL, plus the load's laws."""
+"""Batch loads compared with expected-result SQL, plus the load's laws."""
 
 from string import Template
 

@@ -1,4 +1,4 @@
-"""Reports and rollups compared with reference SQL on the small and odd table sets."""
+"""Reports and rollups compared with expected-result SQL on the small and odd table sets."""
 
 from string import Template
 

@@ -1,4 +1,4 @@
-"""Rollups, diagnostics and one-row summaries compared with reference SQL or brute force."""
+"""Rollups, diagnostics and one-row summaries compared with expected-result SQL or brute force."""
 
 from string import Template
 

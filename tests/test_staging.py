@@ -1,4 +1,4 @@
-"""Staging rules compared with reference SQL, plus hand-made edge cells."""
+"""Staging rules compared with expected-result SQL, plus hand-made edge cells."""
 
 from decimal import Decimal
 from string import Template
@@ -53,14 +53,13 @@ def test_cells(spark):
         parse_time_cell("t").alias("t"), quantize_cell("n").alias("n"), clean_name("s").alias("s"),
     ).collect()
     import datetime as dt
-    utc = dt.timezone.utc
+
     assert out[0].t.replace(tzinfo=None) == dt.datetime(2026, 1, 19, 4, 30)  # process runs in UTC
     assert [r.t is None for r in out] == [False, True, True, False, False, True, True]
     assert out[4].t.replace(tzinfo=None) == dt.datetime(2026, 1, 12, 10, 0, 0, 500000)
     assert [r.n for r in out] == [Decimal("2.67"), Decimal("0.12"), Decimal("0.00"),
                                   Decimal("12.00"), None, None, None]
     assert [r.s for r in out] == ["A-1", None, "NA", None, None, "Orbit  post", None]
-    del utc
 
 
 def test_strip_matches_python(spark):
