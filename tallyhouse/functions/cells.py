@@ -72,17 +72,19 @@ def parse_time_cell(c: Column | str) -> Column:
     part.  Impossible dates or times (Feb 30, hour 24) give null.
     """
     s = strip_ws(c)
-    date_part = F.regexp_extract(s, TIME_PATTERN, 1)
-    time_part = F.regexp_extract(s, TIME_PATTERN, 2)
-    frac_part = F.regexp_extract(s, TIME_PATTERN, 3)
-    zone_part = F.regexp_extract(s, TIME_PATTERN, 4)
+    # The layout is checked once by TIME_PATTERN; given that, every part sits
+    # at a fixed position, so plain substrings cut it apart.
+    n = F.length(s)
+    date_part = F.substring(s, 1, 10)
+    time_part = F.when(n >= 19, F.substring(s, 12, 8)).otherwise(F.lit("00:00:00"))
+    rest = F.when(n > 19, s.substr(F.lit(20), n)).otherwise(F.lit(""))
+    has_zone = F.substring(rest, -6, 1).isin("+", "-") | rest.endswith("Z")
+    zone_len = F.when(rest.endswith("Z"), F.lit(1)).when(has_zone, F.lit(6)).otherwise(F.lit(0))
+    frac_end = F.length(rest) - zone_len
+    frac_part = F.when(F.substring(rest, 1, 1) == ".", rest.substr(F.lit(2), frac_end - 1)) \
+        .otherwise(F.lit(""))
+    zone_part = F.when(zone_len == 6, F.substring(rest, -6, 6)).otherwise(F.lit("+00:00"))
     normalized = F.concat(
-        date_part,
-        F.lit("T"),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        F.lit("."),
-        F.rpad(frac_part, 6, "0"),
-        F.when(zone_part.isin("", "Z"), F.lit("+00:00")).otherwise(zone_part),
-    )
+        date_part, F.lit("T"), time_part, F.lit("."), F.rpad(frac_part, 6, "0"), zone_part)
     parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     return F.when(F.coalesce(s.rlike(TIME_PATTERN), F.lit(False)), parsed)

@@ -88,3 +88,37 @@ def test_rounding_matches_python(spark):
     got = [r.q for r in df.select(quantize_cell("s").alias("q")).collect()]
     want = [Decimal(f"{round(float(v), 2):.2f}") for v in values]
     assert got == want
+
+
+def test_time_layouts_against_python(spark):
+    import datetime as dt
+    import re
+
+    from tallyhouse.functions.cells import TIME_PATTERN
+
+    def expected(text):
+        s = text.strip()
+        m = re.fullmatch(TIME_PATTERN.strip("^$"), s)
+        if not m:
+            return None
+        date, clock, frac, zone = m.groups()
+        try:
+            base = dt.datetime.fromisoformat(f"{date}T{clock or '00:00:00'}")
+        except ValueError:
+            return None
+        base = base.replace(microsecond=int((frac or "").ljust(6, "0") or 0))
+        offset = dt.timedelta(0)
+        if zone and zone != "Z":
+            sign = 1 if zone[0] == "+" else -1
+            offset = sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+        return base - offset
+
+    cells = ["2026-01-12T10:00:00.123456+05:30", "2026-01-12 10:00:00-00:00",
+             "2026-01-12T10:00:00.5", "2026-01-12T10:00:00.5Z", "2026-01-12 23:59:59.000001-11:00",
+             "2026-01-12Z", "2026-01-12T10:00", "2026-1-12", "2026-02-29", "2024-02-29",
+             "2026-01-12 10:00:00.1234567", "\t2026-01-12 10:00:00　", "2026-01-12  10:00:00",
+             "2026-01-12T25:00:00", "2026-01-12T10:61:00", "2026-01-12T10:00:00+5:00"]
+    df = spark.createDataFrame([(c,) for c in cells], "t string")
+    got = [r.t for r in df.select(parse_time_cell("t").alias("t")).collect()]
+    want = [expected(c) for c in cells]
+    assert [g.replace(tzinfo=None) if g else None for g in got] == want  # process runs in UTC
