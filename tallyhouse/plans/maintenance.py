@@ -71,6 +71,8 @@ BACKFILL_SCHEMA = T.StructType([
     T.StructField("skipped", T.LongType()),
     T.StructField("fact_rows_after", T.LongType()),
 ])
+PROGRESS_SCHEMA = T.StructType(
+    list(BACKFILL_SCHEMA.fields) + [T.StructField("committed", T.BooleanType())])
 
 
 def _workbook_months(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
@@ -84,41 +86,61 @@ def _workbook_months(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame
     ).where(F.col("month").isNotNull())
 
 
+def _progress(spark, path: str) -> dict[str, dict]:
+    """Recorded months: their counts and whether their writes finished."""
+    if not list_versions(spark, path):
+        return {}
+    out: dict[str, dict] = {}
+    for r in read_latest(spark, path, PROGRESS_SCHEMA).collect():
+        rec = out.setdefault(r["month"], r.asDict())
+        rec["committed"] = rec["committed"] or r["committed"]
+    return out
+
+
 def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                       at: dt.datetime | None = None) -> DataFrame:
     """Load the landed workbooks one month (of their base name) at a time, in month order.
 
-    Each month is a separate batch import over what earlier months left and
-    is committed, with its counts, before the next starts.  A re-run skips the
-    committed months, so a stopped backfill resumes where it stopped.
+    Each month is a separate batch import over what earlier months left.  Its
+    counts are recorded from the plan before any write, and the month is
+    marked committed once its writes finish.  A re-run skips committed
+    months, completes a month whose writes were cut short (appending only
+    what is missing, keeping the recorded counts), and continues from there.
     """
     spark = store.spark
     progress_path = f"{store.root}/backfill_progress.parquet"
     months = _workbook_months(sheet_rows, sheet_files).cache()
     month_list = sorted(r["month"] for r in months.select("month").distinct().collect())
-    done = set()
-    if list_versions(spark, progress_path):
-        done = {r["month"] for r in read_latest(spark, progress_path, BACKFILL_SCHEMA)
-                .select("month").collect()}
+    progress = _progress(spark, progress_path)
     for month in month_list:
-        if month in done:
+        if progress.get(month, {}).get("committed"):
             continue
         paths = months.where(F.col("month") == month).select("source_path")
         rows = sheet_rows.join(paths, "source_path", "left_semi")
         files = sheet_files.join(paths, "source_path", "left_semi")
-        outcome = load.load_batch(rows, files, store, at).outcome
-        counts = outcome.agg(
-            F.count_if(F.col("status") == "loaded").alias("loaded"),
-            F.count_if(F.col("status") == "rejected").alias("rejected"),
-            F.coalesce(F.sum("inserted"), F.lit(0)).alias("inserted"),
-            F.coalesce(F.sum("skipped"), F.lit(0)).alias("skipped"),
-        ).collect()[0]
-        record = spark.createDataFrame(
-            [(month, int(counts["loaded"]), int(counts["rejected"]), int(counts["inserted"]),
-              int(counts["skipped"]), store.row_count("fact_sales_line"))], BACKFILL_SCHEMA)
-        write_version(record, progress_path, 1)
+        plan = load.plan_batch_rows(rows, files, store, at)
+        if month not in progress:
+            counts = plan.outcome.agg(
+                F.count_if(F.col("status") == "loaded").alias("loaded"),
+                F.count_if(F.col("status") == "rejected").alias("rejected"),
+                F.coalesce(F.sum("inserted"), F.lit(0)).alias("inserted"),
+                F.coalesce(F.sum("skipped"), F.lit(0)).alias("skipped"),
+            ).collect()[0]
+            after = store.row_count("fact_sales_line") + int(counts["inserted"])
+            record = (month, int(counts["loaded"]), int(counts["rejected"]),
+                      int(counts["inserted"]), int(counts["skipped"]), after)
+            write_version(spark.createDataFrame([record + (False,)], PROGRESS_SCHEMA),
+                          progress_path, 1)
+            progress[month] = dict(zip(PROGRESS_SCHEMA.fieldNames(), record + (False,)))
+        load.write_plan(plan, store)
+        plan.release()
+        done = tuple(progress[month][f] for f in BACKFILL_SCHEMA.fieldNames()) + (True,)
+        write_version(spark.createDataFrame([done], PROGRESS_SCHEMA), progress_path, 1)
     months.unpersist()
-    return read_latest(spark, progress_path, BACKFILL_SCHEMA).orderBy("month")
+    final = _progress(spark, progress_path)
+    rows = [tuple(final[m][f] for f in BACKFILL_SCHEMA.fieldNames())
+            for m in sorted(final) if final[m]["committed"]]
+    return spark.createDataFrame(rows, BACKFILL_SCHEMA)
 
 
 def resume_report(kept: DataFrame, loaded: DataFrame, fact_before: DataFrame,

@@ -64,3 +64,31 @@ def test_reset_and_rebuild_match_sql(spark, folder):
         got = spark_rows(job(spark, d))
         want = duck_rows(duck(d), Template(sql).substitute(jobs.DEFAULTS))
         assert_same_rows(got, want)
+
+
+def test_backfill_completes_a_month_cut_short(spark, workdir):
+    from tallyhouse.plans.store import write_version
+
+    d = data_dir("sf0.001")
+    rows, files = jobs._landing(spark, d)
+    whole = WarehouseStore.copy_of(spark, d, workdir + "/whole")
+    want = [tuple(r) for r in maintenance.backfill_by_month(rows, files, whole).collect()]
+    store = WarehouseStore.copy_of(spark, d, workdir + "/cut")
+    months = sorted(r.month for r in maintenance._workbook_months(rows, files)
+                    .select("month").distinct().collect())
+    first = months[0]
+    paths = maintenance._workbook_months(rows, files).where(F.col("month") == first)
+    plan = load.plan_batch_rows(rows.join(paths, "source_path", "left_semi"),
+                                files.join(paths, "source_path", "left_semi"), store)
+    counts = plan.outcome.agg(F.count_if(F.col("status") == "loaded"),
+                              F.count_if(F.col("status") == "rejected"),
+                              F.coalesce(F.sum("inserted"), F.lit(0)),
+                              F.coalesce(F.sum("skipped"), F.lit(0))).collect()[0]
+    before = store.row_count("fact_sales_line")
+    record = (first, counts[0], counts[1], counts[2], counts[3], before + counts[2], False)
+    write_version(spark.createDataFrame([record], maintenance.PROGRESS_SCHEMA),
+                  f"{store.root}/backfill_progress.parquet", 1)
+    store.append("fact_sales_line", plan.new_lines.where(F.col("line_id") % 2 == 0))
+    got = [tuple(r) for r in maintenance.backfill_by_month(rows, files, store).collect()]
+    assert got == want
+    assert store.row_count("fact_sales_line") == whole.row_count("fact_sales_line")
