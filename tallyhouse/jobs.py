@@ -487,3 +487,10 @@ def dashboard_report_pack_job(spark: SparkSession, folder: str) -> DataFrame:
 def late_landing_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
     return staging.late_landing_workbooks(read_table(spark, folder, "sheet_files"),
                                           _landed(spark, folder))
+
+
+def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    rows, files = _landing(spark, folder)
+    return load.quarantine_summary(rows, files)

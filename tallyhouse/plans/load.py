@@ -397,6 +397,20 @@ def import_sales_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store
     return quarantined.select(*QUARANTINE_COLUMNS), accounting
 
 
+def quarantine_summary(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
+    """Per workbook and reason: how many rows a per-row load sets aside, and where.
+
+    One row per (source_path, reason) with rows, first_row and last_row (the
+    smallest and largest sheet row numbers), to triage a quarantine without
+    reading every set-aside row.
+    """
+    return quarantine_rows(sheet_rows, sheet_files).groupBy("source_path", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("source_row_number").alias("first_row"),
+        F.max("source_row_number").alias("last_row"),
+    )
+
+
 def _append_quarantine(store: WarehouseStore, quarantined: DataFrame) -> None:
     from tallyhouse.plans.store import read_latest, write_version, list_versions
 
@@ -709,3 +723,10 @@ SELECT p.source_path, p.rows_read, p.quarantined, p.dropped,
     AS balanced
 FROM per_path p LEFT JOIN loads l ON p.source_path = l.source_path
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_QUARANTINE_CTE}
+SELECT source_path, reason, COUNT(*) AS rows, MIN(source_row_number) AS first_row,
+  MAX(source_row_number) AS last_row
+FROM judged WHERE reason IS NOT NULL GROUP BY source_path, reason
+"""

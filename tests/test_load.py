@@ -24,6 +24,7 @@ CASES = {
     "import_sales_quarantine": (jobs.import_sales_quarantine_job,
                                 load.IMPORT_SALES_QUARANTINE_SQL),
     "load_accounting": (jobs.load_accounting_job, load.LOAD_ACCOUNTING_SQL),
+    "quarantine_summary": (jobs.quarantine_summary_job, load.QUARANTINE_SUMMARY_SQL),
 }
 
 
