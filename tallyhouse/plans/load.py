@@ -3,8 +3,9 @@
 A batch load works in two phases.  First it *plans*, as pure DataFrames over
 the landed tables and one snapshot of the warehouse: each workbook's verdict,
 the kept rows, the new dimension members with their ids, and the new fact
-lines with their ids.  The plan is checkpointed, which cuts its lineage so that
-nothing the load writes can change it.  Then it *writes*: dimensions first,
+lines with their ids.  Its intermediate results are written as tables under
+the checkpoint folder, which cuts their lineage so that nothing the load
+writes can change the plan.  Then it *writes*: dimensions first,
 then facts.  Every write appends only what is absent (names not in a
 dimension, source keys not in the fact), so re-running a stopped load
 completes it without duplicating anything.
@@ -20,14 +21,14 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import utc_date
 from tallyhouse.operators.staging import RAW_CELLS, ROW_KEY, distinct_rows, header_check, stage_rows
 from tallyhouse.plans.ids import number_in_order
 from tallyhouse.plans.store import WarehouseStore, materialize
-from tallyhouse.schemas import DIMENSIONS, FACT_COLUMNS
+from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.sources.tables import Warehouse
 
 SOURCE_KEY = ["source_file", "source_row_number"]
@@ -472,19 +473,6 @@ def assigned_line_ids(plan: LoadPlan) -> DataFrame:
     return plan.new_lines.select("source_file", "source_row_number", "line_id")
 
 
-def upserted_dimension(plan: LoadPlan, wh: Warehouse, dimension: str) -> DataFrame:
-    """The whole dimension after the load: existing rows plus the new members."""
-    table, id_col, name_col, schema = DIMENSIONS[dimension]
-    return wh.dim(dimension).select(id_col, name_col, "created_at").unionByName(
-        plan.new_members[dimension])
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)
-
-
-
-
 # Expected-result SQL (DuckDB dialect) for the test-suite.  It restates the load
 # rules over the landed tables and the warehouse as it was before the load;
 # $load_time is the load's timestamp.

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 
 from tallyhouse.sources.workbooks import read_sales_workbooks, read_workbook_files
 from tallyhouse.schemas import REQUIRED_HEADERS
