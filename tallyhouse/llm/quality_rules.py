@@ -72,7 +72,8 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _measures() -> dict[str, Column]:
     per = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
     return {"symbols_per_word": per("n_symbols", "n_words"),
-            "repeated_lines": per("n_dup_lines", "n_lines"),
+            # Three more lines: one repeated line says little about a text of a few.
+            "repeated_lines": F.col("n_dup_lines") / (F.col("n_lines") + 3),
             "repeated_words": per("n_repeat_words", "n_words"),
             "word_length": per("word_chars", "n_words")}
 

@@ -98,9 +98,9 @@ def repeated_windows(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Anchors whose surroundings differ between documents: passages begin or end there.
     ends = (earliest.groupBy("anchor").agg(F.min("origin").alias("low"), F.max("origin").alias("high"))
             .where("low < high").select("anchor", F.lit(True).alias("differs")))
-    known = earliest.join(ends, "anchor", "left")
+    known = earliest.join(ends, "anchor", "left").select("whole", "origin", "differs")
     seen = materialize(
-        units.join(known, ["anchor", "whole"]).where("origin < doc_id or differs")
+        units.drop("anchor").join(known, "whole").where("origin < doc_id or differs")
         .select("doc_id", "version", "first", "last", (F.col("origin") < F.col("doc_id")).alias("repeats")),
         "seeds")
     open_units = (seen.where("not repeats").groupBy("doc_id", "version")
@@ -129,7 +129,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.xxhash64(text).alias("version"), text.alias("text"))
+                        F.crc32(text.cast("binary")).alias("version"), text.alias("text"))
     spans = repeated_windows(texts, min_words).groupBy("doc_id", "version").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 

@@ -25,8 +25,9 @@ SAMPLE_ROWS = 20_000
 # Entries that a cell holds on average, and centroids of a half at most.
 CELL_ROWS = 256
 MOST_CENTROIDS = 256
-# Entries that a query's cells hold together at least before the search stops.
-CANDIDATES = 10_000
+# Share of all entries that a query's cells hold together at least before the search stops.
+# Vectors without clusters need this much for nine of ten true neighbours; clustered ones far less.
+SHARE = 0.7
 # Rows of a cell that one task compares, and queries that it compares them with.
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 65_536
@@ -51,7 +52,7 @@ class MultiIndex:
         a, b = (_nearest(x, c) for x, c in zip(self.split(vectors), self.halves))
         return a * len(self.halves[1]) + b
 
-    def visit(self, query: np.ndarray, sizes: np.ndarray, enough: int) -> list[int]:
+    def visit(self, query: np.ndarray, sizes: np.ndarray, enough: float) -> list[int]:
         """Cells in order of their summed distance until they hold ``enough`` entries."""
         first, second = (-(c @ x[0]) for x, c in zip(self.split(query[None]), self.halves))
         rows, columns = np.argsort(first), np.argsort(second)
@@ -123,7 +124,7 @@ def _ranked(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, ids: np.nda
 
 
 def nearest_neighbours(vectors: DataFrame, query_ids: str, count: int, id_col: str = "vec_id",
-                       vector_col: str = "embedding", candidates: int = CANDIDATES) -> DataFrame:
+                       vector_col: str = "embedding", share: float = SHARE) -> DataFrame:
     """The ``count`` nearest rows found for every query: ``query_id, rank, vec_id, score``.
 
     ``query_ids`` is a SQL condition on ``vec_id`` that names the queries; all
@@ -154,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, query_ids: str, count: int, id_col: s
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [index.visit(q, sizes, candidates) for q in _matrix(batch.column(1))]
+            cells = [index.visit(q, sizes, share * total) for q in _matrix(batch.column(1))]
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
 
     probes = materialize(usable.where(query_ids).mapInArrow(

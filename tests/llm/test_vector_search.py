@@ -42,7 +42,7 @@ def test_finds_nine_of_ten_by_visiting_some_cells(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CELL_ROWS", 20)
     rows = clustered(3000, 1)[1000:]
     frame = spark.createDataFrame(rows, SCHEMA)
-    found = nearest_neighbours(frame, "vec_id % 20 = 0", 20, candidates=600).collect()
+    found = nearest_neighbours(frame, "vec_id % 20 = 0", 20, share=0.3).collect()
     got = {(r.query_id, r.vec_id) for r in found}
     want = {r[::2] for r in brute_force(rows, 20)}
     assert len(got & want) >= 0.9 * len(want)
