@@ -27,7 +27,7 @@ SPREAD = 4.0
 LEAST_DISTANCE = {"symbols_per_word": 0.1, "repeated_lines": 0.3, "repeated_words": 0.25,
                   "word_length": 2.0}
 # Weight of a language's quantiles in those of a group, in documents.
-BORROWED = 100
+BORROWED = 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 

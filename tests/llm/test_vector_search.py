@@ -33,7 +33,8 @@ def test_exact_when_all_cells_are_visited(spark, monkeypatch, block):
     odd = [(1000, None, "", 0), (1020, [], "", 0), (1040, [0.0] * 16, "", 0), (1060, [nan] * 16, "", 0),
            (1080, [inf] * 16, "", 0), (1100, [None] * 16, "", 0), (1120, [1.0] * 3, "", 0),
            (None, [1.0] * 16, "", 0), rows[20], rows[20], rows[21]]
-    got = nearest_neighbours(spark.createDataFrame(rows + odd, SCHEMA), "vec_id % 20 = 0", 20).collect()
+    frame = spark.createDataFrame(rows + odd, SCHEMA)
+    got = nearest_neighbours(frame, "vec_id % 20 = 0", 20, share=1.0).collect()
     assert sorted(tuple(r)[:3] for r in got) == [r[:3] for r in sorted(brute_force(rows, 20))]
     assert [r.score for r in sorted(got)] == pytest.approx([r[3] for r in sorted(brute_force(rows, 20))])
 
