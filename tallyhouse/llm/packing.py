@@ -13,6 +13,8 @@ import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,18 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 20_000
 # Words whose ids a task remembers.
 CACHED_WORDS = 500_000
+# New words encoded at once, and bytes of text whose words are looked up together.
+LEARNED_WORDS = 2000
+TEXT_BYTES = 4 << 20
 
 
 class WordTokenizer:
     """Ids of whole texts for a tokenizer that never joins words across white space.
 
-    Words repeat, so their ids are remembered and only new words are encoded.
+    Words repeat, so their ids are remembered and only new words are encoded,
+    most of them many at a time: a run of letters gets exactly one token that
+    ends a word, and so does punctuation behind it, which tells where the next
+    word's ids begin.
     """
 
     def __init__(self, path: str):
@@ -43,22 +51,65 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False)
-            for word, one in zip(new, encoded):
-                known[word] = np.array(one.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [text.split() for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for at in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[at:at + LEARNED_WORDS])
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, ends, others = [], [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(".,")
+            if letters.lower().isalpha():
+                plain.append(word)
+                ends.append(1 + (len(letters) < len(text)))
+            else:
+                others.append(word)
+        if plain:
+            ids = np.array(self._encode([b" ".join(plain)])[0].ids, "<u4")
+            stops = np.flatnonzero(self.ends_word[ids]) + 1
+            last = np.cumsum(ends) - 1
+            if len(stops) == last[-1] + 1 and stops[-1] == len(ids):
+                data, cuts = ids.tobytes(), (4 * stops[last]).tolist()
+                for word, start, stop in zip(plain, [0, *cuts], cuts):
+                    self.known[word] = data[start:stop]
+            else:
+                others += plain
+        for word, one in zip(others, self._encode(others)):
+            self.known[word] = np.array(one.ids, "<u4").tobytes()
+
+    def _encode(self, texts: list[bytes]) -> list:
+        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file; the tasks of a Python worker share it and the words it knows."""
+    return WordTokenizer(path)
+
+
+def _portions(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts, together a few megabytes."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size > TEXT_BYTES:
+            yield some
+            some, size = [], 0
+    yield some
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -74,11 +125,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
-                ids = tokenizer.ids(text) + end
+            texts = chain.from_iterable(map(tokenizer.ids, _portions(byte_texts(batch.column(1)))))
+            for doc, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at:at + size]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
