@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import MISSING_VALUE_WORDS, MONEY, WHITESPACE_CHARS
 
 # An optional minus sign, digits with an optional fractional part, at least one digit.
-NUMERIC_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMERIC_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # yyyy-MM-dd, optionally followed by [ T]HH:mm:ss[.f{1,6}][Z|+HH:MM|-HH:MM].
 TIME_PATTERN = (

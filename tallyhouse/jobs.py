@@ -467,6 +467,12 @@ def forecast_weekly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_weekly_revenue(wh.fact, wh.dim_seller)
 
 
+def dq_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.dq_report(wh.fact, wh.dim_product, wh.dim_seller, wh.dim_shipping_company,
+                             PERIOD_START, PERIOD_END, TOL)
+
+
 # ---------------------------------------------------------------- bundles
 
 def export_weekly_report_bundle_job(spark: SparkSession, folder: str) -> DataFrame:

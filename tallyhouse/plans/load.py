@@ -117,24 +117,13 @@ def _first_in_load_order(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_first", F.row_number().over(w) == 1)
 
 
-# Up to this many distinct base names, a batch's names are pushed into the
-# fact scan as a literal IN filter, so Parquet statistics skip row groups of
-# other files; beyond it the names are applied with a semi-join.
-MAX_PUSHED_FILES = 10_000
-
-
 def fact_lines_of_files(fact: DataFrame, batch: DataFrame) -> DataFrame:
     """Fact rows whose base name occurs in ``batch`` (never restricted by date).
 
     An edited re-landed row may have a new date, so only the base name can
-    narrow the fact.  Up to ``MAX_PUSHED_FILES`` names (a checked bound) are
-    read to the driver and pushed down; more names use a semi-join instead.
+    narrow the fact.
     """
-    files = batch.select("source_file").distinct()
-    names = [r["source_file"] for r in files.limit(MAX_PUSHED_FILES + 1).collect()]
-    if len(names) <= MAX_PUSHED_FILES:
-        return fact.where(F.col("source_file").isin(names))
-    return fact.join(files, "source_file", "left_semi")
+    return fact.join(batch.select("source_file").distinct(), "source_file", "left_semi")
 
 
 def _existing_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
@@ -413,7 +402,7 @@ def quarantine_summary(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFra
 
 
 def _append_quarantine(store: WarehouseStore, quarantined: DataFrame) -> None:
-    from tallyhouse.plans.store import read_latest, write_version, list_versions
+    from tallyhouse.plans.store import list_versions, open_version, read_latest, write_version
 
     path = f"{store.root}/quarantine.parquet"
     versions = list_versions(store.spark, path)
@@ -421,7 +410,7 @@ def _append_quarantine(store: WarehouseStore, quarantined: DataFrame) -> None:
     if versions:
         existing = read_latest(store.spark, path, quarantined.select(*cols).schema)
         quarantined = quarantined.join(existing.select(*ROW_KEY), ROW_KEY, "left_anti")
-    write_version(quarantined.select(*cols), path, versions[-1] if versions else 1)
+    write_version(quarantined.select(*cols), path, open_version(store.spark, path))
 
 
 # ------------------------------------------------------------------ reports on a load

@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from tallyhouse.operators.staging import file_month_col
 from tallyhouse.plans import load
-from tallyhouse.plans.store import WarehouseStore, list_versions, read_latest, write_version
+from tallyhouse.plans.store import (
+    WarehouseStore, list_versions, next_version, open_version, read_latest, write_version,
+)
 from tallyhouse.schemas import DIMENSIONS
 
 RESET_ORDER = ["fact_sales_line", "dim_product", "dim_seller", "dim_shipping_company"]
@@ -72,7 +74,8 @@ BACKFILL_SCHEMA = T.StructType([
     T.StructField("fact_rows_after", T.LongType()),
 ])
 PROGRESS_SCHEMA = T.StructType(
-    list(BACKFILL_SCHEMA.fields) + [T.StructField("committed", T.BooleanType())])
+    list(BACKFILL_SCHEMA.fields) + [T.StructField("committed", T.BooleanType()),
+                                    T.StructField("fact_version", T.IntegerType())])
 
 
 def _workbook_months(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
@@ -87,7 +90,10 @@ def _workbook_months(sheet_rows: DataFrame, sheet_files: DataFrame) -> DataFrame
 
 
 def _progress(spark, path: str) -> dict[str, dict]:
-    """Recorded months: their counts and whether their writes finished."""
+    """Months recorded by the last run: their counts and whether their writes finished.
+
+    The run itself is recorded under the month ``None`` once it has ended.
+    """
     if not list_versions(spark, path):
         return {}
     out: dict[str, dict] = {}
@@ -103,15 +109,24 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
 
     Each month is a separate batch import over what earlier months left.  Its
     counts are recorded from the plan before any write, and the month is
-    marked committed once its writes finish.  A re-run skips committed
-    months, completes a month whose writes were cut short (appending only
-    what is missing, keeping the recorded counts), and continues from there.
+    marked committed once its writes finish.  After a stop, the next call
+    continues the same run: it skips committed months and completes a month
+    whose writes were cut short (appending only what is missing, keeping the
+    recorded counts).  A run that has ended, or one from before the fact was
+    emptied, is over: the next call goes through all months again, so workbooks
+    that landed late load too.
     """
     spark = store.spark
     progress_path = f"{store.root}/backfill_progress.parquet"
     months = _workbook_months(sheet_rows, sheet_files).cache()
     month_list = sorted(r["month"] for r in months.select("month").distinct().collect())
     progress = _progress(spark, progress_path)
+    fact_version = store.current_version("fact_sales_line")
+    if not progress or None in progress or any(
+            r["fact_version"] != fact_version for r in progress.values()):
+        progress, run = {}, next_version(spark, progress_path)
+    else:
+        run = open_version(spark, progress_path)
     for month in month_list:
         if progress.get(month, {}).get("committed"):
             continue
@@ -129,17 +144,18 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
             after = store.row_count("fact_sales_line") + int(counts["inserted"])
             record = (month, int(counts["loaded"]), int(counts["rejected"]),
                       int(counts["inserted"]), int(counts["skipped"]), after)
-            write_version(spark.createDataFrame([record + (False,)], PROGRESS_SCHEMA),
-                          progress_path, 1)
-            progress[month] = dict(zip(PROGRESS_SCHEMA.fieldNames(), record + (False,)))
+            started = record + (False, fact_version)
+            write_version(spark.createDataFrame([started], PROGRESS_SCHEMA), progress_path, run)
+            progress[month] = dict(zip(PROGRESS_SCHEMA.fieldNames(), started))
         load.write_plan(plan, store)
         plan.release()
-        done = tuple(progress[month][f] for f in BACKFILL_SCHEMA.fieldNames()) + (True,)
-        write_version(spark.createDataFrame([done], PROGRESS_SCHEMA), progress_path, 1)
+        done = tuple(progress[month][f] for f in BACKFILL_SCHEMA.fieldNames())
+        write_version(spark.createDataFrame([done + (True, fact_version)], PROGRESS_SCHEMA),
+                      progress_path, run)
     months.unpersist()
-    final = _progress(spark, progress_path)
-    rows = [tuple(final[m][f] for f in BACKFILL_SCHEMA.fieldNames())
-            for m in sorted(final) if final[m]["committed"]]
+    ended = (None,) * len(BACKFILL_SCHEMA) + (True, fact_version)
+    write_version(spark.createDataFrame([ended], PROGRESS_SCHEMA), progress_path, run)
+    rows = [tuple(progress[m][f] for f in BACKFILL_SCHEMA.fieldNames()) for m in sorted(progress)]
     return spark.createDataFrame(rows, BACKFILL_SCHEMA)
 
 

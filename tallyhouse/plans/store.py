@@ -36,26 +36,45 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/tallyhouse-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path for it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers present under a versioned dataset folder (driver-side listing)."""
-    fs, p = _fs(spark, path)
+def _version_folders(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Version numbers under a versioned dataset folder, and whether their first write finished."""
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = {}
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             try:
-                out.append(int(name[len(VERSION_PREFIX):]))
+                version = int(name[len(VERSION_PREFIX):])
             except ValueError:
                 continue
-    return sorted(out)
+            out[version] = fs.exists(done(status.getPath(), "_SUCCESS"))
+    return out
+
+
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a dataset that readers may see: those whose write finished."""
+    return sorted(v for v, finished in _version_folders(spark, path).items() if finished)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """A number no write has used, so what a stopped write left behind never joins new rows."""
+    return max(_version_folders(spark, path), default=0) + 1
+
+
+def open_version(spark: SparkSession, path: str) -> int:
+    """The version to append to: the last finished one, else a new one."""
+    versions = list_versions(spark, path)
+    return versions[-1] if versions else next_version(spark, path)
 
 
 def _storage_schema(name: str) -> T.StructType:
@@ -103,7 +122,7 @@ class WarehouseStore:
         """Create every table that is absent, empty and typed; existing tables are untouched."""
         for name in WAREHOUSE_TABLES:
             if self.current_version(name) == 0:
-                self._start_version(name, 1)
+                self._start_version(name, next_version(self.spark, self.path(name)))
         return self
 
     def _start_version(self, name: str, version: int) -> None:
@@ -134,7 +153,7 @@ class WarehouseStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (columns in the table's order) to the current version."""
-        version = self.current_version(name) or 1
+        version = open_version(self.spark, self.path(name))
         cols = [F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields]
         if name == "fact_sales_line":
             out = (
@@ -149,7 +168,7 @@ class WarehouseStore:
 
     def truncate(self, name: str) -> None:
         """Empty a table by starting a new empty version; its schema is unchanged."""
-        self._start_version(name, self.current_version(name) + 1)
+        self._start_version(name, next_version(self.spark, self.path(name)))
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

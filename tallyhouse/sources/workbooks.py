@@ -72,8 +72,9 @@ def _serial_to_text(v: str, date1904: bool) -> str:
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
     moment = base + dt.timedelta(days=float(v))
     moment = moment.replace(microsecond=0) + dt.timedelta(
-        seconds=round(moment.microsecond / 1_000_000))
-    return moment.strftime("%Y-%m-%d %H:%M:%S")
+        milliseconds=round(moment.microsecond / 1000))
+    text = moment.strftime("%Y-%m-%d %H:%M:%S")
+    return f"{text}.{moment.microsecond // 1000:03d}" if moment.microsecond else text
 
 
 def decode_workbook(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, str]]]]:

@@ -70,11 +70,14 @@ def test_forecast_follows_a_linear_trend(spark):
     from tallyhouse.operators.forecast import OVERALL, forecast_weekly_revenue
 
     monday = dt.date(2026, 1, 5)
-    rows = [(i, monday + dt.timedelta(days=7 * i), 1, Decimal(100 + 10 * i)) for i in range(12)]
+    rows = [(i, monday + dt.timedelta(days=7 * i + 6), 1, Decimal(100 + 10 * i)) for i in range(12)]
+    # The week that has begun has only a small part of its revenue and isn't fitted.
+    rows.append((12, monday + dt.timedelta(days=7 * 12 + 2), 1, Decimal(5)))
     fact = spark.createDataFrame(rows, "line_id long, sale_date date, seller_id long, "
                                        "line_total decimal(12,2)")
     dim = spark.createDataFrame([(1, "S")], "seller_id long, seller_name string")
     out = forecast_weekly_revenue(fact, dim, history_weeks=12, horizon=2).collect()
+    assert {(r.series, r.overall) for r in out} == {(OVERALL, True), ("S", False)}
     got = {(r.series, r.week_start_monday): float(r.forecast_revenue) for r in out}
     last = monday + dt.timedelta(days=77)
     assert got[(OVERALL, last + dt.timedelta(days=7))] == pytest.approx(220.0)

@@ -47,12 +47,42 @@ def test_backfill_resumes_and_is_idempotent(spark, workdir):
         running += r.inserted
         assert r.fact_rows_after == running
     again = maintenance.backfill_by_month(rows, files, store).collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in first]
+    assert [r.month for r in again] == [r.month for r in first]
+    assert sum(r.inserted for r in again) == 0 and sum(r.skipped for r in again) > 0
+    assert {r.fact_rows_after for r in again} == {running}
     fresh = WarehouseStore(spark, store.root)
     batch = load.import_sales_batch(rows, files, fresh).collect()
     assert sum(r.inserted or 0 for r in batch) == 0
 
 
+def test_backfill_loads_late_workbooks_and_after_a_reset(spark, workdir):
+    d = data_dir("sf0.001")
+    store = WarehouseStore(spark, workdir + "/wh").create()
+    rows, files = jobs._landing(spark, d)
+    late = files.agg(F.min("source_path")).first()[0]
+    maintenance.backfill_by_month(rows.where(F.col("source_path") != late),
+                                  files.where(F.col("source_path") != late), store).collect()
+    early = store.row_count("fact_sales_line")
+    second = maintenance.backfill_by_month(rows, files, store).collect()
+    whole = store.row_count("fact_sales_line")
+    assert whole == early + sum(r.inserted for r in second)
+    maintenance.reset_warehouse(store).collect()
+    again = maintenance.backfill_by_month(rows, files, store).collect()
+    assert sum(r.inserted for r in again) == store.row_count("fact_sales_line") == whole > 0
+
+
+def test_an_unfinished_version_is_never_read(spark, workdir):
+    import os
+
+    from tallyhouse.plans.store import list_versions, next_version, open_version, write_version
+
+    path = workdir + "/table"
+    write_version(spark.range(3), path, 1)
+    os.makedirs(path + "/version=2")
+    assert list_versions(spark, path) == [1]
+    assert open_version(spark, path) == 1 and next_version(spark, path) == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reset_and_rebuild_match_sql(spark, folder):
     from string import Template
@@ -85,7 +115,8 @@ def test_backfill_completes_a_month_cut_short(spark, workdir):
                               F.coalesce(F.sum("inserted"), F.lit(0)),
                               F.coalesce(F.sum("skipped"), F.lit(0))).collect()[0]
     before = store.row_count("fact_sales_line")
-    record = (first, counts[0], counts[1], counts[2], counts[3], before + counts[2], False)
+    record = (first, counts[0], counts[1], counts[2], counts[3], before + counts[2], False,
+              store.current_version("fact_sales_line"))
     write_version(spark.createDataFrame([record], maintenance.PROGRESS_SCHEMA),
                   f"{store.root}/backfill_progress.parquet", 1)
     store.append("fact_sales_line", plan.new_lines.where(F.col("line_id") % 2 == 0))

@@ -68,3 +68,11 @@ def test_round_trip_of_landed_rows(spark, workdir):
         a = merged[c].fillna("\0")
         b = merged[c + "_want"].fillna("\0")
         assert (a == b).all(), c
+
+
+def test_date_cells_keep_fractions_of_a_second():
+    from tallyhouse.sources.workbooks import _serial_to_text
+
+    day = 46000 + 10 / 24
+    assert _serial_to_text(repr(day), False) == "2025-12-09 10:00:00"
+    assert _serial_to_text(repr(day + 0.25 / 86400), False) == "2025-12-09 10:00:00.250"
