@@ -31,6 +31,8 @@ SHARE = 0.7
 # Rows of a cell that one task compares, and queries that it compares them with.
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 65_536
+# Results that a task holds before it merges them.
+HELD_RESULTS = 500_000
 
 
 @dataclass
@@ -185,17 +187,33 @@ def nearest_neighbours(vectors: DataFrame, query_ids: str, count: int, id_col: s
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _best(found: list[tuple[np.ndarray, ...]], count: int) -> tuple[np.ndarray, ...]:
+    """The best entries of every query among those found in several blocks."""
+    query, near, score = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((near, -score, query))
+    first = np.searchsorted(query[order], query[order])
+    order = order[np.arange(len(order)) - first < count]
+    return query[order], near[order], score[order]
+
+
 def _compare(count: int):
-    """Score the queries of each block against its rows, which come first."""
+    """Score the queries of each block against its rows, which come first.
+
+    A task merges what a query finds in its blocks, and passes results on
+    before the end only when it holds those of very many queries.
+    """
+    def table(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found],
+                                          ["query_id", "vec_id", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, rows = None, [], []
+        block, ids, rows, out, held = None, [], [], [], 0
         for batch in batches:
             place = np.stack([c.to_numpy() for c in batch.columns[:3]])
             is_query = batch.column(3).to_numpy(zero_copy_only=False)
             edge = (place[:, 1:] != place[:, :-1]).any(axis=0) | (is_query[1:] != is_query[:-1])
             cuts = [0, *(np.flatnonzero(edge) + 1).tolist(), batch.num_rows]
             vec_ids, vectors = batch.column(4).to_numpy(), _matrix(batch.column(5))
-            out = []
             for a, b in zip(cuts, cuts[1:]):
                 if a == b:
                     continue
@@ -211,7 +229,13 @@ def _compare(count: int):
                     for query, own, scores in zip(some, vec_ids[at:at + 256], some @ rows[0].T):
                         near, exact = _ranked(scores, rows[0], query, ids[0], own, count)
                         out.append((np.full(len(near), own), near, exact))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                                 ["query_id", "vec_id", "score"])
+                        held += len(near)
+            if held > HELD_RESULTS:
+                out = [_best(out, count)]
+                held = len(out[0][0])
+                if held > HELD_RESULTS // 2:
+                    yield table(out[0])
+                    out, held = [], 0
+        if out:
+            yield table(_best(out, count))
     return run

@@ -28,6 +28,7 @@ def test_exact_when_all_cells_are_visited(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", block)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 10)
     monkeypatch.setattr(vector_search, "CELL_ROWS", 20)
+    monkeypatch.setattr(vector_search, "HELD_RESULTS", 3 * block)
     rows = clustered(900)
     nan, inf = float("nan"), float("inf")
     odd = [(1000, None, "", 0), (1020, [], "", 0), (1040, [0.0] * 16, "", 0), (1060, [nan] * 16, "", 0),
