@@ -500,3 +500,26 @@ def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
     rows, files = _landing(spark, folder)
     return load.quarantine_summary(rows, files)
+
+
+# ---------------------------------------------------------------- history
+
+def check_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import history
+
+    rows, files = _landing(spark, folder)
+    return history.check_row_counts(read_table(spark, folder, "sheet_manifest"), files, rows)
+
+
+def load_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import history
+
+    return history.load_history(read_table(spark, folder, "load_log"),
+                                read_table(spark, folder, "fact_sales_line"))
+
+
+def outdated_report_answers_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.operators import history
+
+    return history.outdated_report_answers(read_table(spark, folder, "report_requests"),
+                                           read_table(spark, folder, "fact_sales_line"))

@@ -119,6 +119,22 @@ REPORT_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+SHEET_MANIFEST = T.StructType([
+    T.StructField("source_path", T.StringType()),
+    T.StructField("data_rows", T.LongType()),
+])
+
+LOAD_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("source_path", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("skipped", T.LongType()),
+])
+
 # One dimension of the star: table name, id column, name column, schema.
 DIMENSIONS = {
     "product": ("dim_product", "product_id", "product_code", DIM_PRODUCT),
@@ -136,6 +152,8 @@ TABLE_SCHEMAS = {
     "dim_shipping_company": DIM_SHIPPING,
     "fact_sales_line": FACT,
     "report_requests": REPORT_REQUESTS,
+    "sheet_manifest": SHEET_MANIFEST,
+    "load_log": LOAD_LOG,
 }
 
 WAREHOUSE_TABLES = ["fact_sales_line", "dim_product", "dim_seller", "dim_shipping_company"]

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "sheet_rows", "sheet_files", "dim_product", "dim_seller", "dim_shipping_company",
-    "fact_sales_line", "report_requests",
+    "fact_sales_line", "report_requests", "sheet_manifest", "load_log",
 ]
 
 
