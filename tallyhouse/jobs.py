@@ -523,3 +523,25 @@ def outdated_report_answers_job(spark: SparkSession, folder: str) -> DataFrame:
 
     return history.outdated_report_answers(read_table(spark, folder, "report_requests"),
                                            read_table(spark, folder, "fact_sales_line"))
+
+
+# ---------------------------------------------------------------- upkeep
+
+def refresh_sales_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import upkeep
+
+    rows, files = _landing(spark, folder)
+    return upkeep.refresh_sales_totals(rows, files, _working_copy(spark, folder), LOAD_TIME)
+
+
+def reload_corrected_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import upkeep
+
+    rows, files = _landing(spark, folder)
+    return upkeep.reload_corrected_workbooks(rows, files, _working_copy(spark, folder), LOAD_TIME)
+
+
+def repair_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tallyhouse.plans import upkeep
+
+    return upkeep.repair_warehouse(_working_copy(spark, folder))

@@ -190,6 +190,34 @@ def _resolve(kept: DataFrame, dim: DataFrame, new: DataFrame, dimension: str) ->
     return kept.join(names, src, "left")
 
 
+def kept_rows(staged: DataFrame, wbs: DataFrame) -> DataFrame:
+    """The good rows of the given workbooks, with the workbook's base name and time."""
+    return (
+        staged.where(F.col("issue").isNull())
+        .drop("source_file")
+        .join(wbs.select("source_path", "source_file", "modified_at"), "source_path")
+    )
+
+
+def resolve_members(kept: DataFrame, wh: Warehouse, at: dt.datetime
+                    ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, int]]:
+    """Kept rows with their dimension ids, the members those need, and the largest ids so far."""
+    max_ids = _max_ids(wh)
+    members = new_dimension_members(kept, wh, at, max_ids)
+    for dimension in ("product", "seller", "shipping_company"):
+        kept = _resolve(kept, wh.dim(dimension), members[dimension], dimension)
+    return kept, members, max_ids
+
+
+def fact_lines(rows: DataFrame, last_id: int, at: dt.datetime) -> DataFrame:
+    """Resolved rows as lines of the fact, numbered in load order after ``last_id``."""
+    return number_in_order(rows, LOAD_ORDER, "line_id", last_id).select(
+        "line_id", "sale_time", utc_date("sale_time").alias("sale_date"),
+        "product_id", "seller_id", "shipping_company_id", "unit_price", "units", "line_total",
+        "source_file", "source_row_number", F.lit(at).alias("ingested_at"),
+    )
+
+
 def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
               at: dt.datetime | None = None, per_row: bool = False) -> LoadPlan:
     """Plan a load of staged rows over a warehouse snapshot.
@@ -203,27 +231,13 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
         eligible = wbs.where("header_ok")
     else:
         eligible = wbs.where(F.col("status") == "loaded")
-    kept = (
-        staged.where(F.col("issue").isNull())
-        .drop("source_file")
-        .join(eligible.select("source_path", "source_file", "modified_at"), "source_path")
-    )
-    kept = _first_in_load_order(kept)
+    kept = _first_in_load_order(kept_rows(staged, eligible))
     kept = kept.join(_existing_keys(wh.fact, staged), SOURCE_KEY, "left").withColumn(
         "_new", F.col("_first") & F.col("_in_fact").isNull())
     kept = materialize(kept, "kept")
 
-    max_ids = _max_ids(wh)
-    members = new_dimension_members(kept, wh, at, max_ids)
-    for dimension in ("product", "seller", "shipping_company"):
-        kept = _resolve(kept, wh.dim(dimension), members[dimension], dimension)
-
-    new_rows = kept.where("_new")
-    new_lines = number_in_order(new_rows, LOAD_ORDER, "line_id", max_ids["line"]).select(
-        "line_id", "sale_time", utc_date("sale_time").alias("sale_date"),
-        "product_id", "seller_id", "shipping_company_id", "unit_price", "units", "line_total",
-        "source_file", "source_row_number", F.lit(at).alias("ingested_at"),
-    )
+    kept, members, max_ids = resolve_members(kept, wh, at)
+    new_lines = fact_lines(kept.where("_new"), max_ids["line"], at)
 
     counts = kept.groupBy("source_path").agg(
         F.count_if("_new").alias("_inserted"),
@@ -248,6 +262,14 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
                     staged=staged)
 
 
+def write_members(members: dict[str, DataFrame], store: WarehouseStore) -> None:
+    """Append new dimension members whose names their table doesn't hold yet."""
+    for dimension in ("product", "seller", "shipping_company"):
+        table, _, name_col, _ = DIMENSIONS[dimension]
+        current = store.read(table).select(name_col)
+        store.append(table, members[dimension].join(current, name_col, "left_anti"))
+
+
 def write_plan(plan: LoadPlan, store: WarehouseStore) -> None:
     """Append the planned dimension members, then the fact lines.
 
@@ -256,11 +278,7 @@ def write_plan(plan: LoadPlan, store: WarehouseStore) -> None:
     lines were planned against the same snapshot and carry their ids; the
     single-writer load appends them as planned.
     """
-    for dimension in ("product", "seller", "shipping_company"):
-        table, id_col, name_col, _ = DIMENSIONS[dimension]
-        current = store.read(table).select(name_col)
-        todo = plan.new_members[dimension].join(current, name_col, "left_anti")
-        store.append(table, todo)
+    write_members(plan.new_members, store)
     store.append("fact_sales_line", plan.new_lines)
 
 

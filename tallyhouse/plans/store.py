@@ -152,8 +152,14 @@ class WarehouseStore:
         )
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows (columns in the table's order) to the current version."""
-        version = open_version(self.spark, self.path(name))
+        """Append rows (with the table's columns) to the current version."""
+        self._write(name, df, open_version(self.spark, self.path(name)))
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make rows the table's whole content; readers see the old one until they are written."""
+        self._write(name, df, next_version(self.spark, self.path(name)))
+
+    def _write(self, name: str, df: DataFrame, version: int) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields]
         if name == "fact_sales_line":
             out = (
