@@ -118,7 +118,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty, repeated rows come back repeated, and other columns are ignored.
     """
     counts = materialize(document_counts(docs, id_col, text_col, lang_col, source_col), "counts")
-    limits = group_limits(counts, spread).withColumnsRenamed(
+    # Sketches draw at random: written once, the limits are the same for every task and retry.
+    limits = materialize(group_limits(counts, spread), "limits").withColumnsRenamed(
         {"lang": "limit_lang", "source": "limit_source"})
     judged = counts.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang"))
                          & F.col("source").eqNullSafe(F.col("limit_source")), "left")
