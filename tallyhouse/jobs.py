@@ -4,9 +4,9 @@ Each job takes a SparkSession and a folder holding the landed tables
 (``sheet_rows``, ``sheet_files``, ``report_requests``) and the warehouse
 tables (``fact_sales_line`` and the three dimensions) as
 ``<folder>/<table>.parquet``, and returns the result DataFrame with the
-default parameters below.  Jobs that write (loads, resets, exports) work on
-a copy of the warehouse under the session's checkpoint folder, so the
-source tables are never changed.
+default parameters below.  Jobs that write (loads, resets, exports) read the
+warehouse in place and keep what they add under the session's checkpoint
+folder, so the source tables are neither changed nor copied.
 """
 
 from __future__ import annotations
@@ -212,67 +212,71 @@ def _landing(spark: SparkSession, folder: str):
     return read_table(spark, folder, "sheet_rows"), read_table(spark, folder, "sheet_files")
 
 
-def _working_copy(spark: SparkSession, folder: str):
+def _writable_warehouse(spark: SparkSession, folder: str):
     from tallyhouse.plans.store import WarehouseStore, new_scratch_folder
 
-    return WarehouseStore.copy_of(spark, folder, new_scratch_folder(spark, "warehouse"))
+    return WarehouseStore(spark, new_scratch_folder(spark, "warehouse"), extends=folder).create()
 
 
 def import_sales_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
     rows, files = _landing(spark, folder)
-    return load.import_sales_batch(rows, files, _working_copy(spark, folder), LOAD_TIME)
+    return load.import_sales_batch(rows, files, _writable_warehouse(spark, folder), LOAD_TIME)
 
 
-def _applied_plan(spark: SparkSession, folder: str):
+def _batch_plan(spark: SparkSession, folder: str):
+    """The landed batch planned over a warehouse to which nothing is written yet."""
     from tallyhouse.plans import load
 
-    rows, files = _landing(spark, folder)
-    store = _working_copy(spark, folder)
-    before = store.snapshot()
-    return load.load_batch(rows, files, store, LOAD_TIME), store, before
+    store = _writable_warehouse(spark, folder)
+    return load.plan_batch_rows(*_landing(spark, folder), store, LOAD_TIME), store
+
+
+def _dimension_after_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from tallyhouse.plans import load
+
+    plan, store = _batch_plan(spark, folder)
+    load.write_members(plan.new_members, store)
+    return store.read(name)
 
 
 def upsert_dim_product_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, store, _ = _applied_plan(spark, folder)
-    return store.read("dim_product")
+    return _dimension_after_load(spark, folder, "dim_product")
 
 
 def upsert_dim_seller_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, store, _ = _applied_plan(spark, folder)
-    return store.read("dim_seller")
+    return _dimension_after_load(spark, folder, "dim_seller")
 
 
 def upsert_dim_shipping_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, store, _ = _applied_plan(spark, folder)
-    return store.read("dim_shipping_company")
+    return _dimension_after_load(spark, folder, "dim_shipping_company")
 
 
 def resolve_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    plan, _, _ = _applied_plan(spark, folder)
-    return load.resolve_keys(plan)
+    return load.resolve_keys(_batch_plan(spark, folder)[0])
 
 
 def assign_line_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    plan, _, _ = _applied_plan(spark, folder)
-    return load.assigned_line_ids(plan)
+    return load.assigned_line_ids(_batch_plan(spark, folder)[0])
 
 
 def append_new_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    plan, _, _ = _applied_plan(spark, folder)
-    return plan.new_lines
+    from tallyhouse.plans import load
+
+    plan, store = _batch_plan(spark, folder)
+    load.write_plan(plan, store)
+    return store.appended("fact_sales_line").drop("sale_month")
 
 
 def new_members_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    plan, _, _ = _applied_plan(spark, folder)
-    return load.new_members_by_file(plan)
+    return load.new_members_by_file(_batch_plan(spark, folder)[0])
 
 
 def load_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +290,7 @@ def import_sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
     rows, files = _landing(spark, folder)
-    quarantined, _ = load.import_sales_quarantine(rows, files, _working_copy(spark, folder),
+    quarantined, _ = load.import_sales_quarantine(rows, files, _writable_warehouse(spark, folder),
                                                   LOAD_TIME)
     return quarantined
 
@@ -295,7 +299,7 @@ def load_accounting_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
     rows, files = _landing(spark, folder)
-    _, accounting = load.import_sales_quarantine(rows, files, _working_copy(spark, folder),
+    _, accounting = load.import_sales_quarantine(rows, files, _writable_warehouse(spark, folder),
                                                  LOAD_TIME)
     return accounting.join(rows.select("source_path").distinct(), "source_path", "left_semi")
 
@@ -422,21 +426,21 @@ def answer_report_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 def reset_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import maintenance
 
-    return maintenance.reset_warehouse(_working_copy(spark, folder))
+    return maintenance.reset_warehouse(_writable_warehouse(spark, folder))
 
 
 def rebuild_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import maintenance
 
     rows, files = _landing(spark, folder)
-    return maintenance.rebuild_warehouse(rows, files, _working_copy(spark, folder), LOAD_TIME)
+    return maintenance.rebuild_warehouse(rows, files, _writable_warehouse(spark, folder), LOAD_TIME)
 
 
 def backfill_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import maintenance
 
     rows, files = _landing(spark, folder)
-    return maintenance.backfill_by_month(rows, files, _working_copy(spark, folder), LOAD_TIME)
+    return maintenance.backfill_by_month(rows, files, _writable_warehouse(spark, folder), LOAD_TIME)
 
 
 # ---------------------------------------------------------------- estimates and forecasts
@@ -531,17 +535,17 @@ def refresh_sales_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import upkeep
 
     rows, files = _landing(spark, folder)
-    return upkeep.refresh_sales_totals(rows, files, _working_copy(spark, folder), LOAD_TIME)
+    return upkeep.refresh_sales_totals(rows, files, _writable_warehouse(spark, folder), LOAD_TIME)
 
 
 def reload_corrected_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import upkeep
 
     rows, files = _landing(spark, folder)
-    return upkeep.reload_corrected_workbooks(rows, files, _working_copy(spark, folder), LOAD_TIME)
+    return upkeep.reload_corrected_workbooks(rows, files, _writable_warehouse(spark, folder), LOAD_TIME)
 
 
 def repair_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import upkeep
 
-    return upkeep.repair_warehouse(_working_copy(spark, folder))
+    return upkeep.repair_warehouse(_writable_warehouse(spark, folder))

@@ -245,7 +245,7 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
     )
     if per_row:
         outcome = wbs.join(counts, "source_path", "left").select(
-            "source_path", "source_file", "modified_at", "header_ok", "rows_read",
+            "source_path", "source_file", "modified_at", "header_ok", "rows_read", "dropped",
             F.coalesce("_inserted", F.lit(0)).cast("bigint").alias("inserted"),
             F.coalesce("_skipped", F.lit(0)).cast("bigint").alias("skipped"),
         )
@@ -367,17 +367,6 @@ def write_quarantine_plan(plan: LoadPlan, quarantined: DataFrame, store: Warehou
     write_plan(plan, store)
 
 
-def load_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
-                    at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame, DataFrame]:
-    """Plan and write a per-row load; returns the plan, the quarantined rows and the staged rows."""
-    staged = staged_rows(sheet_rows)
-    plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
-    quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
-    _append_quarantine(store, quarantined)
-    write_plan(plan, store)
-    return plan, quarantined, staged
-
-
 def import_sales_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                             at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Load every good row and set aside each bad row with its reason.
@@ -385,18 +374,15 @@ def import_sales_quarantine(sheet_rows: DataFrame, sheet_files: DataFrame, store
     Returns (quarantined rows, per-workbook accounting).  Quarantined rows are
     also appended to the warehouse's ``quarantine`` dataset, once per row.
     """
-    plan, quarantined, staged = load_quarantine(sheet_rows, sheet_files, store, at)
+    plan, quarantined = plan_quarantine_rows(sheet_rows, sheet_files, store, at)
+    write_quarantine_plan(plan, quarantined, store)
     q_counts = quarantined.groupBy("source_path").agg(F.count(F.lit(1)).alias("_q"))
-    drop_counts = staged.groupBy("source_path").agg(
-        F.count_if(F.col("issue") == "incomplete").alias("_d"))
     accounting = (
-        plan.outcome.join(q_counts, "source_path", "left")
-        .join(drop_counts, "source_path", "left")
+        plan.release().outcome.join(q_counts, "source_path", "left")
         .select(
             "source_path", "rows_read",
             F.coalesce("_q", F.lit(0)).cast("bigint").alias("quarantined"),
-            F.when(F.col("header_ok"), F.coalesce("_d", F.lit(0))).otherwise(F.lit(0))
-            .cast("bigint").alias("dropped"),
+            F.when(F.col("header_ok"), F.col("dropped")).otherwise(F.lit(0)).alias("dropped"),
             "inserted", "skipped",
         )
         .withColumn("balanced", F.col("rows_read") == F.col("quarantined") + F.col("dropped")

@@ -6,6 +6,9 @@ a table starts a new, empty version, so no load, reset or rebuild ever deletes
 a file.  The fact is partitioned by ``sale_month`` inside a version, so a date
 range reads only the months it touches, and rows are clustered by date within
 files so Parquet statistics skip the rest.
+
+A store can also extend tables that lie elsewhere: they are read in place and
+never written, and the store's own folder holds only what is added.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from tallyhouse.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 from tallyhouse.sources.tables import Warehouse, read_table
 
 VERSION_PREFIX = "version="
+# The version that adds to the tables a store extends; later ones stand for themselves.
+EXTENDING_VERSION = 1
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -102,11 +107,16 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 class WarehouseStore:
-    """The fact and dimension tables of one warehouse folder, readable and appendable."""
+    """The fact and dimension tables of one warehouse folder, readable and appendable.
+
+    ``extends`` names a folder of given tables.  Until a table is emptied or
+    replaced, its rows are those of the given table and those appended here.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, extends: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.extends = extends
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -122,7 +132,8 @@ class WarehouseStore:
         """Create every table that is absent, empty and typed; existing tables are untouched."""
         for name in WAREHOUSE_TABLES:
             if self.current_version(name) == 0:
-                self._start_version(name, next_version(self.spark, self.path(name)))
+                self._start_version(name, EXTENDING_VERSION if self.extends
+                                    else next_version(self.spark, self.path(name)))
         return self
 
     def _start_version(self, name: str, version: int) -> None:
@@ -134,14 +145,19 @@ class WarehouseStore:
         write_version(empty, self.path(name), version,
                       ["sale_month"] if name == "fact_sales_line" else None)
 
+    def appended(self, name: str) -> DataFrame:
+        """A table's rows that lie in the store's own folder, without those it extends."""
+        df = self.spark.read.schema(_storage_schema(name)).parquet(self.path(name))
+        return df.where(F.col("version") == F.lit(self.current_version(name))).drop("version")
+
     def read(self, name: str) -> DataFrame:
-        schema = _storage_schema(name)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        df = df.where(F.col("version") == F.lit(self.current_version(name)))
-        cols = [f.name for f in TABLE_SCHEMAS[name].fields]
-        if name == "fact_sales_line":
-            cols.append("sale_month")
-        return df.select(*cols)
+        df = self.appended(name)
+        if self.extends and self.current_version(name) == EXTENDING_VERSION:
+            given = read_table(self.spark, self.extends, name)
+            if name == "fact_sales_line" and "sale_month" not in given.columns:
+                given = given.withColumn("sale_month", month_start("sale_date"))
+            df = given.unionByName(df)
+        return df
 
     def snapshot(self) -> Warehouse:
         return Warehouse(
