@@ -1,11 +1,11 @@
 """Spreadsheet workbooks (.xlsx) read in parallel on the executors.
 
 Files are listed and loaded by Spark's ``binaryFile`` source; each executor
-decodes whole workbooks (a workbook cannot be split) with ``zipfile`` and
-``xml.etree`` in a ``mapInPandas`` function and emits text cells with their
-lineage.  Only the first sheet is read, with row 1 as the header.  Cells
+decodes whole workbooks (a workbook cannot be split) once each with ``zipfile``
+and ``xml.etree`` and emits text cells with their lineage.  Only the first sheet is read, with row 1 as the header.  Cells
 keep their text; numbers are written without a trailing ``.0`` when whole,
-and date-formatted numbers become ``yyyy-MM-dd HH:mm:ss`` text.
+and date-formatted numbers become ``yyyy-MM-dd HH:mm:ss`` text.  A file that can't
+be decoded has no rows and is listed with its error.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.schemas import REQUIRED_HEADERS
 
@@ -36,12 +37,9 @@ DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 RAW_COLUMNS = ["time_raw", "product_raw", "seller_raw", "unit_price_raw", "units_raw",
                "total_raw", "shipping_raw"]
 
-DECODED = T.StructType([
-    T.StructField("source_path", T.StringType()),
-    T.StructField("row_number", T.IntegerType()),
-    T.StructField("cells", T.MapType(T.IntegerType(), T.StringType())),
-    T.StructField("sheet_names", T.ArrayType(T.StringType())),
-])
+# What decoding a damaged, encrypted or mislabelled file can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, LookupError, ValueError,
+              ArithmeticError, AttributeError, TypeError, EOFError, RuntimeError)
 
 
 def _col_index(ref: str) -> int:
@@ -136,55 +134,53 @@ def decode_workbook(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, s
     return sheet_names, rows
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """One-row batch, sheet names, rows and error (or None) of every file."""
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            sheet_names, rows = decode_workbook(bytes(content))
-            if not rows:
-                out.append((path, 1, {}, sheet_names))
-            for number, cells in rows:
-                out.append((path, number, cells, sheet_names))
-        yield pd.DataFrame(out, columns=["source_path", "row_number", "cells", "sheet_names"])
+        for i in range(batch.num_rows):
+            names, rows, error = [], [], None
+            try:
+                names, rows = decode_workbook(batch.column("content")[i].as_py())
+            except UNREADABLE as e:
+                error = f"{type(e).__name__}: {e}"
+            yield batch.slice(i, 1), names, rows, error
 
 
-def decode_folder(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """One row per non-empty sheet row of every workbook under ``path``, decoded on executors."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True).load(path)
-    )
-    decoded = files.select("path", "content").mapInPandas(_decode_batches, DECODED)
-    meta = files.select(F.col("path").alias("source_path"),
-                        F.col("modificationTime").alias("modified_at"),
-                        F.col("length").alias("byte_size"))
-    return decoded.join(meta, "source_path")
+def _header(rows: list[tuple[int, dict[int, str]]]) -> list[str]:
+    cells = next((cells for number, cells in rows if number == 1), {})
+    return [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]
 
 
-def _strip_scheme(c):
-    return F.regexp_replace(c, r"^file:", "")
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", True).load(path)
+            .select(F.regexp_replace("path", r"^file:", "").alias("source_path"),
+                    F.substring_index("path", "/", -1).alias("source_file"),
+                    F.col("modificationTime").alias("modified_at"),
+                    F.col("length").alias("byte_size"), "content"))
 
 
-def _header_array():
-    width = F.array_max(F.map_keys("cells"))
-    return F.transform(F.sequence(F.lit(0), F.coalesce(width, F.lit(-1))),
-                       lambda i: F.coalesce(F.col("cells")[i], F.lit("")))
+def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per workbook: path, base name, sheet names, header row, time, size and error.
+
+    ``error`` is null unless the file can't be decoded; such a file has no
+    sheet names and no headers, so a load rejects it.  Files without a single
+    byte aren't listed, as Spark's file sources pass over them.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, names, rows, error in _decoded(batches):
+            text_lists = pa.list_(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [file["source_path"], file["source_file"], pa.array([names], text_lists),
+                 pa.array([_header(rows)], text_lists), file["modified_at"], file["byte_size"],
+                 pa.array([error], pa.string())],
+                ["source_path", "source_file", "sheet_names", "headers", "modified_at", "byte_size",
+                 "error"])
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per workbook: path, base name, sheet names, header row, time and size."""
-    decoded = decode_folder(spark, path)
-    books = decoded.groupBy("source_path").agg(
-        F.first("sheet_names").alias("sheet_names"), F.first("modified_at").alias("modified_at"),
-        F.first("byte_size").alias("byte_size"))
-    named = decoded.where(F.col("row_number") == 1).select("source_path",
-                                                            _header_array().alias("headers"))
-    return books.join(named, "source_path", "left").select(
-        _strip_scheme("source_path").alias("source_path"),
-        F.substring_index("source_path", "/", -1).alias("source_file"),
-        "sheet_names", F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
-        "modified_at", "byte_size",
-    )
+    return _workbook_files(spark, path).mapInArrow(
+        run, "source_path string, source_file string, sheet_names array<string>, "
+             "headers array<string>, modified_at timestamp, byte_size long, error string")
 
 
 def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -193,21 +189,24 @@ def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
     Cells are matched to the required headers by exact header text (the
     first column carrying it); a missing header leaves its cell null.  Row
     numbers are sheet rows, so blank interior rows leave gaps, and the base
-    name comes from the path.
+    name comes from the path.  A file that can't be decoded gives no rows;
+    :func:`read_workbook_files` tells why.
     """
-    decoded = decode_folder(spark, path)
-    header = decoded.where(F.col("row_number") == 1).select(
-        "source_path", _header_array().alias("_headers"))
-    rows = decoded.where(F.col("row_number") > 1).join(header, "source_path", "left")
-
-    def cell(h: str):
-        pos = F.array_position("_headers", F.lit(h))
-        return F.when(pos > 0, F.col("cells")[(pos - 1).cast("int")])
-
-    return rows.select(
-        _strip_scheme("source_path").alias("source_path"),
-        F.substring_index("source_path", "/", -1).alias("source_file"),
-        F.col("row_number").alias("source_row_number"),
-        F.col("modified_at").alias("file_modified_at"),
-        *[cell(h).alias(c) for h, c in zip(REQUIRED_HEADERS, RAW_COLUMNS)],
-    )
+    columns = ["source_path", "source_file", "source_row_number", "file_modified_at", *RAW_COLUMNS]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, _, rows, _ in _decoded(batches):
+            header = _header(rows)
+            places = [header.index(h) if h in header else None for h in REQUIRED_HEADERS]
+            rows = [(number, cells) for number, cells in rows if number > 1]
+            same = pa.array([0] * len(rows), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [file["source_path"].take(same), file["source_file"].take(same),
+                 pa.array([number for number, _ in rows], pa.int32()),
+                 file["modified_at"].take(same),
+                 *(pa.array([cells.get(place) for _, cells in rows], pa.string())
+                   for place in places)], columns)
+
+    return _workbook_files(spark, path).mapInArrow(
+        run, "source_path string, source_file string, source_row_number int, "
+             "file_modified_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))

@@ -70,6 +70,27 @@ def test_round_trip_of_landed_rows(spark, workdir):
         assert (a == b).all(), c
 
 
+def test_damaged_file_is_listed_and_the_others_are_read(spark, workdir):
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(folder)
+    # Made-up files: a good workbook, one cut short, one that is no archive, and one without bytes.
+    good = os.path.join(folder, "good.xlsx")
+    write_xlsx(good, {1: list(REQUIRED_HEADERS), 2: ["2026-01-13 09:30:00", "A-1", "Ana", 1, 1, 1, "S"]})
+    with open(good, "rb") as f:
+        content = f.read()
+    for name, data in {"cut.xlsx": content[:-40], "text.xlsx": b"no archive", "none.xlsx": b""}.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    rows = read_sales_workbooks(spark, folder)
+    assert [r.source_file for r in rows.collect()] == ["good.xlsx"]
+    errors = {r.source_file: r.error for r in read_workbook_files(spark, folder).collect()}
+    assert errors.pop("good.xlsx") is None
+    # Spark's file sources pass over files without bytes.
+    assert sorted(errors) == ["cut.xlsx", "text.xlsx"] and all(errors.values())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+
+
 def test_date_cells_keep_fractions_of_a_second():
     from tallyhouse.sources.workbooks import _serial_to_text
 
