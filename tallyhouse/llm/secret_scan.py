@@ -11,6 +11,8 @@ surroundings or of the dictionary; random strings do not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -76,15 +78,20 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[
              if m.end(2) - m.start(2) >= MIN_ASSIGNED]
     for kind, pattern in (("access", ACCESS), ("hex", HEX)):
         spans += [(kind, *m.span(), m.start()) for m in pattern.finditer(text)]
-    known = sorted((a, b) for _, a, b, _ in spans)
+    starts = sorted(a for _, a, _, _ in spans)
+    # Furthest end of the known forms up to each start.
+    reach = list(accumulate((b for _, b in sorted((a, b) for _, a, b, _ in spans)), max))
+    # Candidates run to the end of their string, so two of them overlap where they share it.
+    reported = set()
     for word in SENSITIVE.finditer(text):
         for m in CANDIDATE.finditer(text, word.end(), word.end() + SENSITIVE_REACH + 1):
             start = m.start()
             end = CANDIDATE.match(text, start).end()
-            if (not any(a < end and start < b for a, b in known)
+            before = bisect_left(starts, end)
+            if (end not in reported and not (before and reach[before - 1] > start)
                     and novelty(text, start, end, compressor) >= NOVELTY):
                 spans.append(("novel", start, end, start))
-                known.append((start, end))
+                reported.add(end)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
