@@ -1,11 +1,11 @@
-"""A training mixture: how much of each source to take, in whole blocks of words.
+"""A training mixture: how much of each source to take, to the word.
 
 Every source has a target, its weight's share of the mixture.  Its documents
-are spread over shards, and Sainte-Lague apportionment deals the mixture's
-equal blocks of words to the (source, shard) cells by highest quotients, so
-each cell gets a whole number of blocks and the total comes out exactly.  The
-cell then takes its documents in a seeded order, from the start again when the
-quota exceeds what it holds, until the quota is full.
+are spread over shards, as many as its own size asks for, and Sainte-Lague
+apportionment deals the target's words to these cells by highest quotients, so
+small sources meet their targets in a corpus of any size.  The cell then takes
+its documents in a seeded order, from the start again when the quota exceeds
+what it holds, until the quota is full.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ from tallyhouse.llm.text import WORD_PATTERN, word_count
 WORD = re.compile(WORD_PATTERN)
 MAX_REPEATS = 2.0
 SEED = 17
-# Blocks in the whole mixture; a block is at least one word.
-BLOCKS = 1 << 20
-# One shard for about so many words, up to the greatest number, which has to be a power of two.
-SHARD_WORDS = 1_000_000
+# One shard for about so many words of a source, up to the greatest number, which has to be a
+# power of two.  Each shard cuts one document at most, so it should hold many.
+SHARD_WORDS = 250_000
 MOST_SHARDS = 1024
 
 
@@ -74,17 +73,25 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return out
 
 
-def cell_quotas(cells: Mapping[tuple, int], targets: Mapping, block: int) -> dict:
-    """Words to take from every (source, shard) cell, in whole blocks."""
-    total = round(sum(targets.values()) / block)
+def whole_words(targets: Mapping) -> dict:
+    """The targets rounded so that their total is kept; those without a fraction stay as they are."""
+    words = {s: int(t) for s, t in targets.items()}
+    left = round(sum(targets.values())) - sum(words.values())
+    for s in sorted(targets, key=lambda s: words[s] - targets[s])[:left]:
+        words[s] += 1
+    return words
+
+
+def cell_quotas(cells: Mapping[tuple, int], targets: Mapping) -> dict:
+    """Words to take from every (source, shard) cell; those of a source add up to its target."""
     shards = defaultdict(list)
     for source, shard in sorted(cells, key=lambda c: c[1]):
         shards[source].append(shard)
     out = {}
-    for source, blocks in zip(targets, sainte_lague(list(targets.values()), total)):
+    for source, words in whole_words(targets).items():
         votes = [cells[source, shard] for shard in shards[source]]
-        for shard, quota in zip(shards[source], sainte_lague(votes, blocks)):
-            out[source, shard] = quota * block
+        for shard, quota in zip(shards[source], sainte_lague(votes, words)):
+            out[source, shard] = quota
     return out
 
 
@@ -102,7 +109,7 @@ def plan_mixture(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]],
     Repeats count: of a document taken once and a half, ``taken`` is 1.5 times
     its size.  Its order depends on the seed, the id and the size only, so
     reruns agree.  Null texts and texts without words have size 0 and nothing
-    is taken of them.  The driver holds one number for each source and shard;
+    is taken of them.  The driver holds a few numbers for each source and part;
     sources are the named parts of a corpus.
     """
     id_text = F.col(id_col).cast("string")
@@ -116,30 +123,34 @@ def plan_mixture(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]],
 
     sources = sorted({r.source for r in found}, key=lambda s: (s is None, s or ""))
     words = sum(r["size"] for r in found)
-    shards = 1
-    while shards < MOST_SHARDS and shards * SHARD_WORDS < words:
-        shards *= 2
-    cells, sizes = defaultdict(int), dict.fromkeys(sources, 0)
+    sizes = dict.fromkeys(sources, 0)
     for r in found:
-        cells[r.source, r.part % shards] += r["size"]
         sizes[r.source] += r["size"]
+    shards = dict.fromkeys(sources, 1)
+    for source in sources:
+        while shards[source] < MOST_SHARDS and shards[source] * SHARD_WORDS < sizes[source]:
+            shards[source] *= 2
+    cells = defaultdict(int)
+    for r in found:
+        cells[r.source, r.part % shards[r.source]] += r["size"]
     targets = capped_targets(sizes, dict(zip(sources, weigh(sources))), share * words, max_repeats)
     targets = {s: targets[s] for s in sources}
-    block = max(1, round(share * words / BLOCKS))
-    quotas = cell_quotas(cells, targets, block)
+    quotas = cell_quotas(cells, targets)
+    table = []
+    for r in found:
+        cell = r.source, r.part % shards[r.source]
+        passes, rest = divmod(quotas[cell], cells[cell]) if cells[cell] else (0, 0)
+        table.append((r.source, r.part, cell[1], sizes[r.source], float(targets[r.source]), passes, rest))
     table = docs.sparkSession.createDataFrame(
-        [(source, shard, sizes[source], float(targets[source]),
-          *(divmod(min(quota, int(max_repeats * cells[source, shard])), cells[source, shard])
-            if cells[source, shard] else (0, 0)))
-         for (source, shard), quota in quotas.items()],
-        "of string, shard long, source_size long, target double, passes long, rest long")
+        table, "of string, of_part long, shard long, source_size long, target double, passes long, "
+               "rest long")
 
-    order = Window.partitionBy("source", "cell").orderBy("place", "size").rowsBetween(
+    order = Window.partitionBy("source", "shard").orderBy("place", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     before = F.sum("size").over(order) - F.col("size")
     part_taken = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before))
-    return (sized.withColumn("cell", F.pmod("place", F.lit(shards)).cast("long"))
-            .join(table, F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("shard")))
+    return (sized.withColumn("part", part.cast("long"))
+            .join(table, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
             .select("row", "source", "size", "source_size", "target",
                     (F.col("passes") * F.col("size") + part_taken).cast("long").alias("taken")))
 

@@ -54,6 +54,21 @@ def test_sources_meet_their_targets(spark, monkeypatch, shard_words):
     assert sum(taken.values()) == pytest.approx(1.5 * sum(size.values()), abs=5)
 
 
+def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
+    """A source is dealt by its own size, however many words the others have."""
+    rows = [(i, "w " * 400, "small", 1, 0) for i in range(200)]
+    rows += [(1000 + i, "w " * 9, "tiny", 1, 0) for i in range(3)]
+    rows += [(2000 + i, "w " * 400_000, "large", 1, 0) for i in range(40)]
+    weigh = lambda sources: [{"large": 16_000_000, "small": 80_000, "tiny": 27}[s] for s in sources]
+    taken, target, cut = Counter(), {}, Counter()
+    for r in mixing.plan_mixture(spark.createDataFrame(rows, SCHEMA), weigh, 0.7, ["doc_id"]).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        cut[r.source] += 0 < r.taken < r["size"]
+    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    assert cut["small"] <= 1 and cut["tiny"] <= 1
+
+
 def test_mixture_holds_what_the_plan_takes(spark):
     frame = spark.createDataFrame(documents(300), SCHEMA)
     plan = mixing.plan_mixture(frame, mix_weights, 1.5, ["doc_id"]).select("row.doc_id", "taken").collect()
