@@ -21,12 +21,13 @@ from tallyhouse.plans.store import materialize
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-# A limit lies this many times the distance between median and 90th percentile beyond the latter.
-SPREAD = 4.0
-# Least distance between the 90th percentile and the limit, for groups with hardly any spread.
+# A limit lies this many times the distance between lower quartile and median beyond the latter:
+# over six standard deviations where a measure is normally distributed.
+SPREAD = 9.5
+# Least distance between the median and the limit, for groups with hardly any spread.
 LEAST_DISTANCE = {"symbols_per_word": 0.1, "repeated_lines": 0.3, "repeated_words": 0.25,
                   "word_length": 2.0}
-# Weight of a language's quantiles in those of a group, in documents.
+# Documents typical for its language that count towards every group.
 BORROWED = 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -78,14 +79,21 @@ def _measures() -> dict[str, Column]:
             "word_length": per("word_chars", "n_words")}
 
 
+def _base_failed() -> Column:
+    return ((F.col("n_words") < MIN_WORDS)
+            | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
+
+
 def group_limits(counts: DataFrame, spread: float = SPREAD) -> DataFrame:
     """One row per language and source with the upper limit of each measure.
 
-    The quantiles of a group are drawn towards those of its language, as if it
-    had ``BORROWED`` more documents that are typical for the language, so that a
-    few bad documents can't set the limits of a small group.
+    The quantiles of a group are those that it would have with ``BORROWED`` more
+    documents, which lie at the same quantile of its language, so that a
+    few bad documents can't set the limits of a small group.  Documents that fail
+    whatever the limits are don't count, and of the others only the lower half
+    sets the limits, so a fault that a large minority shares is still found.
     """
-    good = counts.where(f"n_words >= {MIN_WORDS}")
+    good = counts.where(~_base_failed())
     names = list(_measures())
     groups = good.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -94,13 +102,23 @@ def group_limits(counts: DataFrame, spread: float = SPREAD) -> DataFrame:
         *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names))
 
     def limit(name: str) -> Column:
+        # Sketches take fixed ranks only, so the one wanted is picked from all percentiles.
+        percentiles = F.kll_sketch_get_quantile_double(
+            F.col(name), F.array(*(F.lit(i / 100) for i in range(101))))
+
+        def own(rank: Column) -> Column:
+            return F.get(percentiles, F.round(100 * rank).cast("int"))
+
         def quantile(q: float) -> Column:
-            own, usual = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q))
-                          for c in (name, f"all_{name}"))
-            return (F.col("n") * own + BORROWED * usual) / (F.col("n") + BORROWED)
+            usual = F.kll_sketch_get_quantile_double(F.col(f"all_{name}"), F.lit(q))
+            # Ranks among the group's own documents if the borrowed ones are all below or above.
+            above = q * (F.col("n") + BORROWED) / F.col("n")
+            below = above - BORROWED / F.col("n")
+            at_least = F.when(below > 0, F.greatest(usual, own(below))).otherwise(usual)
+            return F.when(above < 1, F.least(at_least, own(above))).otherwise(at_least)
 
-        middle, high = quantile(0.5), quantile(0.9)
-        return high + F.greatest(spread * (high - middle), F.lit(LEAST_DISTANCE[name]))
+        low, middle = quantile(0.25), quantile(0.5)
+        return middle + F.greatest(spread * (middle - low), F.lit(LEAST_DISTANCE[name]))
 
     return (groups.join(languages, F.col("lang").eqNullSafe(F.col("language")))
             .select("lang", "source", *(limit(name).alias(f"{name}_limit") for name in names)))
@@ -123,8 +141,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         {"lang": "limit_lang", "source": "limit_source"})
     judged = counts.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang"))
                          & F.col("source").eqNullSafe(F.col("limit_source")), "left")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
+    failed = _base_failed()
     within = F.lit(True)
     for name, measure in _measures().items():
         within &= F.coalesce(measure <= F.col(f"{name}_limit"), F.lit(True))

@@ -41,5 +41,21 @@ def test_limits_follow_language_and_source(spark):
     assert {r.doc_id for r in got if r.base_failed} == {2001, 2002, 2003}
 
 
+def test_faults_of_a_large_minority_are_found(spark):
+    """All texts are made up: of each source, three in ten share one fault."""
+    rng = random.Random(3)
+    words = lambda n, form="w{}": [form.format(rng.randrange(10**6)) for _ in range(n)]
+    faults = {"symbols": lambda: " ".join(words(80, "#w{}|")),
+              "lines": lambda: "\n".join(words(60) + ["menu"] * 50),
+              "words": lambda: " ".join(words(60) + ["see also here"] * 15),
+              "loops": lambda: " ".join(words(9) + ["see also here"] * 40),
+              "length": lambda: " ".join(words(80, "w{}" + "x" * 20))}
+    rows = [(i, faults[source]() if i % 10 < 3 else " ".join(words(80)), "en", source, None, 0)
+            for source in faults for i in range(200)]
+    rows = [(k, *r[1:]) for k, r in enumerate(rows)]
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.kept} == {k for k in range(len(rows)) if k % 10 < 3}
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []
