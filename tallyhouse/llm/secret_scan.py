@@ -54,6 +54,31 @@ environment error event example exception execute execution export expression ex
 false field filename filter final finish float folder format forward function generate global group
 handler header height hidden history host http https identifier image import include index
 information initialize input insert install instance integer interface internal interval iterator
+java javascript join json keep kernel key keyboard keyword kind label lambda language large last
+latest layer layout leader left length level library license limit line link list listener load
+local locale location lock log logger login logout long lookup loop machine main manager map mapping
+margin master match matrix maximum media member memory menu merge message metadata method metric
+middle minimum missing mode model modified module monitor month mount mouse move multiple mutable
+name namespace native navigation nested network node normal notification null number object observer
+offset online open operation operator option order organization origin output overflow override
+owner package padding page panel parallel parameter parent parse parser partition password patch
+path pattern payload pending percent performance permission person phone pipeline platform player
+plugin pointer policy pool popup port position prefix prepare preview previous primary print
+priority private process processor product profile program progress project promise property
+protected protocol provider proxy public publish query queue quit random range read ready receive
+record recursive redirect reference refresh region register registry relation release reload remote
+remove render replace reply repository request required reset resize resolve resource response
+result resume retry return revision right role root route router row rule runtime sample save scale
+schedule schema scope screen script scroll search second secret section security segment select
+sender sequence serialize server service session setting setup shape shared shell show shutdown
+signal simple single size snapshot socket software sort source space spec split stack standard start
+state static statistics status step stop storage store stream string struct style submit success
+suffix summary support switch symbol sync system table tag target task team template temporary
+terminal test text theme thread threshold throw time timeout timestamp title toggle token tool total
+track traffic transaction transfer transform transport tree trigger true type undefined unique unit
+unknown unlock update upgrade upload user username utility valid validate value variable vector
+vendor version vertical video view virtual visible visitor volume wait warning watch web weight
+widget width window word worker workflow workspace wrapper write xml yaml year yield zip zone
 """.split()
 
 
