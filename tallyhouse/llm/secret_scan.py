@@ -11,7 +11,7 @@ surroundings or of the dictionary; random strings do not.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pandas as pd
@@ -29,8 +29,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_ASSIGNED = 8
 
-# A candidate follows a sensitive word within 48 characters and mixes letters with digits.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# A candidate starts within 48 characters after a sensitive word, however long it is.
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+MIN_CANDIDATE = 16
+LETTER = re.compile(r"[A-Za-z]")
+DIGIT = re.compile(r"[0-9]")
 SENSITIVE = re.compile(
     r"passw|passphrase|secret|token|api.?key|private.?key|access.?key|credential|bearer|auth",
     re.IGNORECASE | re.ASCII)
@@ -39,6 +42,8 @@ SENSITIVE_REACH = 48
 SURROUNDINGS = 1024
 # Added bytes per character from which a string counts as new.
 NOVELTY = 0.7
+# The same for strings without digits, which are names more often than secrets.
+NOVELTY_WITHOUT_DIGITS = 0.85
 
 # Identifiers and fragments that are common in source code and settings.
 IDENTIFIERS = """
@@ -80,6 +85,8 @@ unknown unlock update upgrade upload user username utility valid validate value
 vendor version vertical video view virtual visible visitor volume wait warning watch web weight
 widget width window word worker workflow workspace wrapper write xml yaml year yield zip zone
 """.split()
+# Stands before the surroundings of strings without digits: in a short text, names look new too.
+KNOWN = " ".join(reversed(IDENTIFIERS))[:2048]
 
 
 def _compressor() -> zstandard.ZstdCompressor:
@@ -90,9 +97,10 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=primed)
 
 
-def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
+def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor,
+            known: str = "") -> float:
     """Bytes that a string adds to its compressed surroundings, per character."""
-    around = (text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode()
+    around = (known + text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode()
     more = len(compressor.compress(around + text[start:end].encode()))
     return (more - len(compressor.compress(around))) / (end - start)
 
@@ -108,13 +116,26 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[
     reach = list(accumulate((b for _, b in sorted((a, b) for _, a, b, _ in spans)), max))
     # Candidates run to the end of their string, so two of them overlap where they share it.
     reported = set()
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), word.end() + SENSITIVE_REACH + 1):
-            start = m.start()
-            end = CANDIDATE.match(text, start).end()
+    words = [m.end() for m in SENSITIVE.finditer(text)]
+    strings = [m.span() for m in STRING.finditer(text)] if words else []
+    ends = [end for _, end in strings]
+    # Bytes that the longest candidate of a string adds; a shorter one hardly adds more.
+    added = {}
+    for word in words:
+        for first, end in (strings[i] for i in range(bisect_right(ends, word), len(strings))):
+            start = max(first, word)
+            if start > word + SENSITIVE_REACH:
+                break
+            size = end - start
             before = bisect_left(starts, end)
-            if (end not in reported and not (before and reach[before - 1] > start)
-                    and novelty(text, start, end, compressor) >= NOVELTY):
+            if (size < MIN_CANDIDATE or end in reported or (before and reach[before - 1] > start)
+                    or added.get(end, size) + MIN_CANDIDATE < NOVELTY * size
+                    or not LETTER.search(text, start, end)):
+                continue
+            digits = DIGIT.search(text, start, end)
+            new = novelty(text, start, end, compressor, "" if digits else KNOWN)
+            added.setdefault(end, new * size)
+            if new >= (NOVELTY if digits else NOVELTY_WITHOUT_DIGITS):
                 spans.append(("novel", start, end, start))
                 reported.add(end)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

@@ -36,6 +36,23 @@ def test_new_strings_behind_sensitive_words(spark):
     assert plain == repeated == named == []
 
 
+def test_new_strings_anywhere_within_reach(spark):
+    rng = random.Random(5)
+    mixed = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+    letters = "".join(rng.choices(string.ascii_letters, k=40))
+    late_digit = letters + "7"
+    gap = lambda n: ("is in the file " * 9)[:n - 1] + " "
+    cases = [(gap(n), s) for n in (2, 20, 36, 48) for s in (mixed, letters, late_digit)]
+    got = spans(spark, *(f"the bearer{g}{s} of it" for g, s in cases), f"the bearer{gap(49)}{mixed} of it")
+    assert got == [[("novel", 10 + len(g), 10 + len(g) + len(s))] for g, s in cases] + [[]]
+
+
+def test_names_of_common_words_are_no_secrets(spark):
+    names = ["applicationConfigurationHandler", "default_connection_factory", "wrapper_service_parser",
+             "requestMessageLibrary", "manager_parameter_value"]
+    assert spans(spark, *(f"the auth {n} of it" for n in names)) == [[]] * 5
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "a password=abcdefgh1 b", 5, 22), (1, "a password=abcdefgh1 b", 5, 22), (None, None, None, None),
             (3, "clean", 7, 5), (4, f"token={'ab' * 20}", None, 46)]
