@@ -60,19 +60,28 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])
 
 
+def _digest(text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col).cast("string"))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (a signed long with the 64 bits) for every row; null text is empty."""
+                 shingle_words: int = SHINGLE_WORDS, with_digest: bool = False) -> DataFrame:
+    """``doc_id, fingerprint`` (a signed long with the 64 bits) for every row; null text is empty.
+
+    ``with_digest`` adds the text's own hash as ``digest``.
+    """
+    digest = [_digest(text_col).alias("digest")] if with_digest else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(t, shingle_words) for t in byte_texts(batch.column(1))),
                                  np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+                [batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]],
+                ["doc_id", "fingerprint", *batch.schema.names[2:]])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), *digest).mapInArrow(
+        run, "doc_id long, fingerprint long" + ", digest long" * with_digest)
 
 
 def _segments(max_distance: int) -> list[tuple[int, int]]:
@@ -212,6 +221,16 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
             .mapInArrow(_compare(max_distance), "a long, b long").distinct())
 
 
+def _groups(rows: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """``fingerprint, first_id, root``: rows are near duplicates where their fingerprints' roots agree."""
+    groups = rows.groupBy("fingerprint").agg(first.alias("first_id"))
+    roots = connected_components(near_links(groups, max_distance))
+    return materialize(
+        groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")),
+        "groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -225,12 +244,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids has a null ``component_id``.  Other columns are ignored.
     """
     rows = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(groups, max_distance))
-    groups = materialize(
-        groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")),
-        "groups")
+    groups = _groups(rows, F.min("doc_id"), max_distance)
     lowest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (rows.join(groups.join(lowest, "root").select("fingerprint", "component_id"),
                       "fingerprint")
@@ -242,11 +256,16 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents with one row of each group of near duplicates: the one with the smallest id.
 
-    All columns are kept.  Rows repeated under one id stay once.  Rows without
-    an id can't stand for a group and stay as they are.
+    All columns are kept.  Rows repeated under one id stay once; different texts
+    under one id are judged each by itself.  Rows without an id can't stand for a
+    group and stay as they are.
     """
     named = docs.where(F.col(id_col).isNotNull())
-    first = (near_duplicates(named, id_col, text_col, shingle_words, max_distance)
-             .select(F.col("component_id").alias(id_col)).distinct())
-    return (named.join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    rows = materialize(fingerprints(named, id_col, text_col, shingle_words, with_digest=True),
+                       "fingerprints")
+    first = (_groups(rows, F.min(F.struct("doc_id", "digest")), max_distance)
+             .groupBy("root").agg(F.min("first_id").alias("first"))
+             .select(F.col("first.doc_id").alias(id_col), F.col("first.digest").alias("_digest")))
+    return (named.withColumn("_digest", _digest(text_col))
+            .join(first, [id_col, "_digest"], "left_semi").dropDuplicates([id_col, "_digest"])
+            .select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull())))

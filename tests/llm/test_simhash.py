@@ -100,6 +100,14 @@ def test_keeps_one_document_of_each_group(spark):
     assert got.columns == ["doc_id", "text", "fingerprint", "key"]
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    """Made-up texts: id 5 names a copy of text 1 and two texts that are like no other."""
+    text = {k: " ".join(f"{k}{i}" for i in range(80)) for k in "abc"}
+    rows = [(1, text["a"]), (5, text["a"]), (5, text["b"]), (5, text["c"]), (5, text["c"])]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, text["a"]), (5, text["b"]), (5, text["c"])]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(empty).collect() == []
