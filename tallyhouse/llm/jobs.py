@@ -1,8 +1,8 @@
 """Ready-to-run text jobs over a folder of tables, each a function of (spark, folder).
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id,
-embedding) as Parquet tables.
+(doc_id, quality), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding)
+and ``benchmark`` (item_id, text) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
-    chat_digest, chat_format, mixing, packing, quality_model, quality_rules, secret_scan, simhash,
-    substring_dedup, url_filter, vector_search,
+    chat_digest, chat_format, fill_in_middle, line_dedup, mixing, packing, quality_model, quality_rules,
+    secret_scan, simhash, substring_dedup, text_search, url_filter, vector_search,
 )
 from tallyhouse.sources.tables import table_path
 
@@ -106,3 +106,26 @@ def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by a model fitted to the labels."""
     return quality_model.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without the lines that it shares with many others."""
+    left = line_dedup.drop_shared_lines(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def move_document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text read back from that."""
+    moved = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with every benchmark item, to find leaked test questions."""
+    found = text_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
