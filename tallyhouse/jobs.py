@@ -233,11 +233,18 @@ def _batch_plan(spark: SparkSession, folder: str):
     return load.plan_batch_rows(*_landing(spark, folder), store, LOAD_TIME), store
 
 
+def _member_plan(spark: SparkSession, folder: str):
+    """Kept rows of the landed batch with their dimension ids, and the members it adds."""
+    from tallyhouse.plans import load
+
+    return load.plan_members(*_landing(spark, folder), _wh(spark, folder), LOAD_TIME)
+
+
 def _dimension_after_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    plan, store = _batch_plan(spark, folder)
-    load.write_members(plan.new_members, store)
+    store = _writable_warehouse(spark, folder)
+    load.write_members(_member_plan(spark, folder)[1], store)
     return store.read(name)
 
 
@@ -256,7 +263,7 @@ def upsert_dim_shipping_job(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    return load.resolve_keys(_batch_plan(spark, folder)[0])
+    return load.resolve_keys(_member_plan(spark, folder)[0])
 
 
 def assign_line_ids_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,14 +283,13 @@ def append_new_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def new_members_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    return load.new_members_by_file(_batch_plan(spark, folder)[0])
+    return load.new_members_by_file(*_member_plan(spark, folder))
 
 
 def load_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import load
 
-    return load.load_stats(read_table(spark, folder, "sheet_rows"),
-                           read_table(spark, folder, "fact_sales_line"))
+    return load.load_stats(read_table(spark, folder, "sheet_rows"), _wh(spark, folder))
 
 
 def import_sales_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:

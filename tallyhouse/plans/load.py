@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -126,24 +127,24 @@ def fact_lines_of_files(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return fact.join(batch.select("source_file").distinct(), "source_file", "left_semi")
 
 
-def _existing_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
+def _existing_keys(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Distinct fact source keys whose base name occurs in the batch."""
+    keys = wh.keys.of_files(batch) if wh.keys else wh.fact
     return (
-        fact_lines_of_files(fact.select(*SOURCE_KEY), batch)
+        fact_lines_of_files(keys.select(*SOURCE_KEY), batch)
         .distinct()
         .withColumn("_in_fact", F.lit(True))
     )
 
 
-def _max_ids(wh: Warehouse) -> dict[str, int]:
-    """Largest id of the fact and each dimension (0 when empty), in one job."""
-    parts = [wh.fact.agg(F.lit("line").alias("t"), F.max("line_id").alias("m"))]
-    for dimension, (_, id_col, _, _) in DIMENSIONS.items():
-        parts.append(wh.dim(dimension).agg(F.lit(dimension).alias("t"), F.max(id_col).alias("m")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return {r["t"]: int(r["m"] or 0) for r in out.collect()}
+def _max_ids(wh: Warehouse, lines: bool) -> dict[str, int]:
+    """Largest id of each dimension and, for ``lines``, of the fact (0 when empty), in one job."""
+    parts = [wh.dim(dimension).agg(F.lit(dimension).alias("t"), F.max(id_col).alias("m"))
+             for dimension, (_, id_col, _, _) in DIMENSIONS.items()]
+    if lines and not wh.keys:
+        parts.append(wh.fact.agg(F.lit("line").alias("t"), F.max("line_id").alias("m")))
+    found = {r["t"]: int(r["m"] or 0) for r in reduce(DataFrame.unionByName, parts).collect()}
+    return found | ({"line": wh.keys.last_id} if wh.keys else {})
 
 
 def new_dimension_members(kept: DataFrame, wh: Warehouse, created_at: dt.datetime,
@@ -199,10 +200,10 @@ def kept_rows(staged: DataFrame, wbs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_members(kept: DataFrame, wh: Warehouse, at: dt.datetime
+def resolve_members(kept: DataFrame, wh: Warehouse, at: dt.datetime, lines: bool = True
                     ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, int]]:
     """Kept rows with their dimension ids, the members those need, and the largest ids so far."""
-    max_ids = _max_ids(wh)
+    max_ids = _max_ids(wh, lines)
     members = new_dimension_members(kept, wh, at, max_ids)
     for dimension in ("product", "seller", "shipping_company"):
         kept = _resolve(kept, wh.dim(dimension), members[dimension], dimension)
@@ -232,7 +233,7 @@ def plan_load(staged: DataFrame, sheet_files: DataFrame, wh: Warehouse,
     else:
         eligible = wbs.where(F.col("status") == "loaded")
     kept = _first_in_load_order(kept_rows(staged, eligible))
-    kept = kept.join(_existing_keys(wh.fact, staged), SOURCE_KEY, "left").withColumn(
+    kept = kept.join(_existing_keys(wh, staged), SOURCE_KEY, "left").withColumn(
         "_new", F.col("_first") & F.col("_in_fact").isNull())
     kept = materialize(kept, "kept")
     counts = kept.groupBy("source_path").agg(
@@ -313,6 +314,19 @@ def plan_batch(sheet_rows: DataFrame, sheet_files: DataFrame, wh: Warehouse,
     return plan_load(stage_rows(distinct_rows(sheet_rows)), sheet_files, wh, at)
 
 
+def plan_members(sheet_rows: DataFrame, sheet_files: DataFrame, wh: Warehouse,
+                 at: dt.datetime | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Kept rows of a workbook-level load with their dimension ids, and the members it adds.
+
+    The same as in the load's whole plan, but the fact isn't read and no line is numbered.
+    """
+    staged = staged_rows(sheet_rows)
+    good = workbook_verdicts(workbooks(sheet_files, staged)).where(F.col("status") == "loaded")
+    kept = materialize(kept_rows(staged, good), "kept")
+    staged.unpersist()
+    return resolve_members(kept, wh, at or _now(), lines=False)[:2]
+
+
 # ------------------------------------------------------------------ quarantine
 
 QUARANTINE_COLUMNS = ["source_path", "source_file", "source_row_number", "reason", *RAW_CELLS]
@@ -348,14 +362,14 @@ def staged_rows(sheet_rows: DataFrame) -> DataFrame:
 def plan_batch_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                     at: dt.datetime | None = None) -> LoadPlan:
     """Stage the rows and plan a workbook-level load, writing nothing."""
-    return plan_load(staged_rows(sheet_rows), sheet_files, store.snapshot(), at)
+    return plan_load(staged_rows(sheet_rows), sheet_files, store.load_snapshot(), at)
 
 
 def plan_quarantine_rows(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
                          at: dt.datetime | None = None) -> tuple[LoadPlan, DataFrame]:
     """Plan a per-row load and its quarantined rows, writing nothing to the warehouse."""
     staged = staged_rows(sheet_rows)
-    plan = plan_load(staged, sheet_files, store.snapshot(), at, per_row=True)
+    plan = plan_load(staged, sheet_files, store.load_snapshot(), at, per_row=True)
     quarantined = materialize(quarantine_rows(sheet_rows, sheet_files), "quarantine")
     return plan, quarantined
 
@@ -418,28 +432,28 @@ def _append_quarantine(store: WarehouseStore, quarantined: DataFrame) -> None:
 
 # ------------------------------------------------------------------ reports on a load
 
-def load_stats(sheet_rows: DataFrame, fact: DataFrame) -> DataFrame:
+def load_stats(sheet_rows: DataFrame, wh: Warehouse) -> DataFrame:
     """Per base name: good staged keys not yet in the fact (inserted) and already there (skipped)."""
     keys = (
         stage_rows(distinct_rows(sheet_rows)).where(F.col("issue").isNull())
         .select(*SOURCE_KEY).distinct()
     )
-    flagged = keys.join(_existing_keys(fact, keys), SOURCE_KEY, "left")
+    flagged = keys.join(_existing_keys(wh, keys), SOURCE_KEY, "left")
     return flagged.groupBy("source_file").agg(
         F.count_if(F.col("_in_fact").isNull()).alias("inserted"),
         F.count_if(F.col("_in_fact")).alias("skipped"),
     )
 
 
-def new_members_by_file(plan: LoadPlan) -> DataFrame:
+def new_members_by_file(kept: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
     """Which workbook introduces each new product, seller and carrier name."""
     parts = []
     for dimension in ("product", "seller", "shipping_company"):
         _, id_col, name_col, _ = DIMENSIONS[dimension]
         src = NAME_COLUMNS[dimension]
-        new = plan.new_members[dimension].select(F.col(name_col).alias("name"))
+        new = members[dimension].select(F.col(name_col).alias("name"))
         per_file = (
-            plan.kept.where(F.col(src).isNotNull())
+            kept.where(F.col(src).isNotNull())
             .groupBy("source_path", F.col(src).alias("name"))
             .agg(F.min("source_row_number").alias("first_row"),
                  F.count(F.lit(1)).alias("rows_in_file"),
@@ -455,9 +469,9 @@ def new_members_by_file(plan: LoadPlan) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def resolve_keys(plan: LoadPlan) -> DataFrame:
+def resolve_keys(kept: DataFrame) -> DataFrame:
     """Dimension ids of every kept row of the loaded workbooks."""
-    return plan.kept.select("source_path", "source_row_number", "product_id", "seller_id",
+    return kept.select("source_path", "source_row_number", "product_id", "seller_id",
                             "shipping_company_id")
 
 

@@ -121,7 +121,7 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
     months = _workbook_months(sheet_rows, sheet_files).cache()
     month_list = sorted(r["month"] for r in months.select("month").distinct().collect())
     progress = _progress(spark, progress_path)
-    fact_version = store.current_version("fact_sales_line")
+    fact_version = store.index_keys().current_version("fact_sales_line")
     if not progress or None in progress or any(
             r["fact_version"] != fact_version for r in progress.values()):
         progress, run = {}, next_version(spark, progress_path)

@@ -14,14 +14,17 @@ never written, and the store's own folder holds only what is added.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
-from tallyhouse.sources.tables import Warehouse, read_table
+from tallyhouse.sources.tables import LineKeys, Warehouse, read_table
 
 VERSION_PREFIX = "version="
 # The version that adds to the tables a store extends; later ones stand for themselves.
@@ -106,6 +109,84 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return df.where(F.col("version") == F.lit(current)).drop("version")
 
 
+KEY_BUCKETS = 64
+KEY_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("source_row_number", T.IntegerType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+
+def name_bucket(source_file: Column) -> Column:
+    """The partition of the key table that holds a workbook's lines."""
+    return F.pmod(F.xxhash64(source_file), F.lit(KEY_BUCKETS)).cast("int")
+
+
+class KeyTable:
+    """The source keys of all lines of the fact, partitioned by a hash of the workbook name.
+
+    With it, a load looks for its lines in the partitions of its workbooks, not
+    in the whole fact.  Empty files beside the keys note which version of the
+    fact they cover (``_fact-N``), the largest line id (``_last-N``) and appends
+    under way (``_open-...``).  An append that was cut short leaves its note
+    behind, so that keys and fact can't be told to agree; the next load then
+    reads all keys from the fact once more.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root}/loaded_keys.parquet"
+
+    def _note(self, version: int, name: str):
+        fs, path = file_system(self.spark, f"{self.path}/{VERSION_PREFIX}{version}/_{name}")
+        return fs, path
+
+    def _notes(self, kind: str) -> list[str]:
+        versions = list_versions(self.spark, self.path)
+        if not versions:
+            return []
+        fs, folder = self._note(versions[-1], "")
+        names = [f.getPath().getName() for f in fs.listStatus(folder.getParent())]
+        return [n.removeprefix(f"_{kind}-") for n in names if n.startswith(f"_{kind}-")]
+
+    def exists(self) -> bool:
+        return bool(list_versions(self.spark, self.path))
+
+    def covers(self, fact_version: int) -> bool:
+        """Whether the keys are those of a version of the fact, with no append cut short."""
+        return self._notes("fact") == [str(fact_version)] and not self._notes("open")
+
+    def _append(self, lines: DataFrame, version: int) -> None:
+        last = lines.agg(F.max("line_id")).first()[0] or 0
+        keys = lines.select(
+            *(F.col(f.name).cast(f.dataType) for f in KEY_SCHEMA.fields[:2]),
+            name_bucket(F.col("source_file")).alias("bucket"))
+        write_version(keys.repartition("bucket"), self.path, version, ["bucket"])
+        fs, note = self._note(version, f"last-{last}")
+        fs.create(note, True).close()
+
+    def rebuild(self, fact: DataFrame, fact_version: int) -> None:
+        """Store the keys of all given lines anew."""
+        version = next_version(self.spark, self.path)
+        self._append(fact, version)
+        fs, note = self._note(version, f"fact-{fact_version}")
+        fs.create(note, True).close()
+
+    @contextmanager
+    def appending(self, lines: DataFrame) -> Iterator[None]:
+        """Add the keys of lines that the enclosed block writes to the fact."""
+        version = open_version(self.spark, self.path)
+        fs, note = self._note(version, f"open-{uuid.uuid4().hex}")
+        fs.create(note, False).close()
+        self._append(lines, version)
+        yield
+        fs.delete(note, False)
+
+    def read(self) -> LineKeys:
+        return LineKeys(read_latest(self.spark, self.path, KEY_SCHEMA), name_bucket,
+                        max(int(n) for n in self._notes("last")))
+
+
 class WarehouseStore:
     """The fact and dimension tables of one warehouse folder, readable and appendable.
 
@@ -117,6 +198,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.extends = extends
+        self.keys = KeyTable(spark, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -167,9 +249,31 @@ class WarehouseStore:
             dim_shipping_company=self.read("dim_shipping_company"),
         )
 
+    def index_keys(self) -> "WarehouseStore":
+        """Keep a table of loaded keys from now on, so that loads no longer read the whole fact.
+
+        Worth its one pass over the fact where more than one load follows.
+        """
+        version = self.current_version("fact_sales_line")
+        if not self.keys.covers(version):
+            self.keys.rebuild(self.read("fact_sales_line"), version)
+        return self
+
+    def load_snapshot(self) -> Warehouse:
+        """The tables as a load needs them: with the loaded keys, where the store keeps them."""
+        if not self.keys.exists():
+            return self.snapshot()
+        self.index_keys()
+        return replace(self.snapshot(), keys=self.keys.read())
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (with the table's columns) to the current version."""
-        self._write(name, df, open_version(self.spark, self.path(name)))
+        version = open_version(self.spark, self.path(name))
+        if name == "fact_sales_line" and self.keys.covers(version):
+            with self.keys.appending(df):
+                self._write(name, df, version)
+        else:
+            self._write(name, df, version)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Make rows the table's whole content; readers see the old one until they are written."""

@@ -8,9 +8,11 @@ columns that a query does not use are pruned at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FACT_COLUMNS, TABLE_SCHEMAS
 
@@ -38,14 +40,29 @@ def scan_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fact_sales_line").select(*FACT_COLUMNS)
 
 
+@dataclass(frozen=True)
+class LineKeys:
+    """Where to look up loaded lines by their workbook, and the largest line id so far."""
+
+    table: DataFrame                       # source_file, source_row_number, bucket
+    bucket: Callable[[Column], Column]     # partition of a workbook name
+    last_id: int
+
+    def of_files(self, batch: DataFrame) -> DataFrame:
+        """The keys in the partitions of the batch's workbook names, the only ones that are read."""
+        buckets = [r[0] for r in batch.select(self.bucket(F.col("source_file"))).distinct().collect()]
+        return self.table.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The four warehouse tables as DataFrames."""
+    """The four warehouse tables as DataFrames, and the keys of the fact if they are stored."""
 
     fact: DataFrame
     dim_product: DataFrame
     dim_seller: DataFrame
     dim_shipping_company: DataFrame
+    keys: LineKeys | None = None
 
     def dim(self, dimension: str) -> DataFrame:
         return {
