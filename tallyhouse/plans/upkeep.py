@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.calendar import week_start
 from tallyhouse.operators.quality import constraint_violations, orphan_facts
@@ -25,36 +26,69 @@ from tallyhouse.schemas import DIMENSIONS, FACT, SUM_MONEY
 # ------------------------------------------------------------------ stored totals
 
 
-def _totals(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
-        F.sum("units").cast(SUM_MONEY).alias("units"),
-        F.sum("line_count").cast("bigint").alias("line_count"))
+TOTALS = T.StructType([
+    T.StructField("period_start", T.DateType()),
+    T.StructField("revenue", SUM_MONEY),
+    T.StructField("units", SUM_MONEY),
+    T.StructField("line_count", T.LongType()),
+    T.StructField("last_line", T.LongType()),      # largest line id of the fact that is counted
+    T.StructField("fact_version", T.IntegerType()),
+    T.StructField("period", T.StringType()),
+])
 
 
-def _sales_totals(fact: DataFrame) -> dict[str, DataFrame]:
+def _totals(lines: DataFrame) -> DataFrame:
     """Totals per day and per week, the weeks added up from the days."""
-    daily = materialize(_totals(fact.select(
-        "sale_date", F.col("line_total").alias("revenue"), "units",
-        F.lit(1).alias("line_count")), "sale_date"), "daily")
-    weekly = _totals(daily.withColumn("week_start_monday", week_start("sale_date")),
-                     "week_start_monday")
-    return {"daily_sales": daily, "weekly_sales": weekly}
+    def summed(rows: DataFrame, start: str, *keys: str) -> DataFrame:
+        return rows.groupBy(F.col(start).alias("period_start"), *keys).agg(
+            F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("units").cast(SUM_MONEY).alias("units"),
+            F.sum("line_count").cast("bigint").alias("line_count"), F.max("last_line").alias("last_line"))
+
+    days = summed(lines.select("sale_date", F.col("line_total").alias("revenue"), "units",
+                               F.lit(1).alias("line_count"), F.col("line_id").alias("last_line")), "sale_date")
+    periods = F.array(F.struct(F.lit("day").alias("period"), F.col("period_start").alias("start")),
+                      F.struct(F.lit("week").alias("period"), week_start("period_start").alias("start")))
+    return summed(days.select(F.explode(periods).alias("p"), "revenue", "units", "line_count", "last_line")
+                  .select("p.*", "revenue", "units", "line_count", "last_line"), "start", "period")
+
+
+def _totals_path(store: WarehouseStore) -> str:
+    return f"{store.root}/sales_totals.parquet"
+
+
+def _store_totals(store: WarehouseStore, totals: DataFrame) -> None:
+    """Days and weeks are one dataset, so that they always stem from the same lines."""
+    path = _totals_path(store)
+    version = F.lit(store.current_version("fact_sales_line"))
+    rows = totals.withColumn("fact_version", version).select(*TOTALS.fieldNames())
+    write_version(rows.coalesce(1), path, next_version(store.spark, path), ["period"])
+
+
+def _current_totals(store: WarehouseStore) -> DataFrame:
+    """The stored totals; those of the whole fact first if there are none or it was replaced since."""
+    if list_versions(store.spark, _totals_path(store)):
+        stored = read_latest(store.spark, _totals_path(store), TOTALS)
+        if not stored.where(F.col("fact_version") == store.current_version("fact_sales_line")).isEmpty():
+            return stored
+    _store_totals(store, _totals(store.read("fact_sales_line")))
+    return read_latest(store.spark, _totals_path(store), TOTALS)
 
 
 def stored_totals(store: WarehouseStore, name: str) -> DataFrame:
     """The warehouse's stored ``daily_sales`` or ``weekly_sales``."""
-    key = {"daily_sales": "sale_date", "weekly_sales": "week_start_monday"}[name]
-    schema = _totals(store.read("fact_sales_line").select(
-        F.col("sale_date").alias(key), F.col("line_total").alias("revenue"), "units",
-        F.lit(1).alias("line_count")), key).schema
-    return read_latest(store.spark, f"{store.root}/{name}.parquet", schema)
+    period, key = {"daily_sales": ("day", "sale_date"), "weekly_sales": ("week", "week_start_monday")}[name]
+    return read_latest(store.spark, _totals_path(store), TOTALS).where(F.col("period") == period).select(
+        F.col("period_start").alias(key), "revenue", "units", "line_count")
 
 
-def _store_totals(store: WarehouseStore, totals: dict[str, DataFrame]) -> None:
-    for name, rows in totals.items():
-        path = f"{store.root}/{name}.parquet"
-        write_version(rows, path, next_version(store.spark, path))
+def uncounted_lines(store: WarehouseStore, totals: DataFrame) -> DataFrame:
+    """Lines added to the fact since the totals were stored.
+
+    Ids grow with every load, so the files of earlier loads are passed over by
+    their statistics.
+    """
+    last = totals.agg(F.max("last_line")).first()[0] or 0
+    return store.read("fact_sales_line").where(F.col("line_id") > last)
 
 
 def refresh_sales_totals(sheet_rows: DataFrame, sheet_files: DataFrame, store: WarehouseStore,
@@ -63,28 +97,26 @@ def refresh_sales_totals(sheet_rows: DataFrame, sheet_files: DataFrame, store: W
 
     Returns ``period`` (day or week), ``period_start`` and the figures before
     and after.  A warehouse without stored totals gets those of its fact first.
-    Stored totals are compared with the whole fact, so lines of a load that
-    stopped before the totals were written are reported by the next run.
+    After that only new lines are read, which are all those that the totals
+    don't count yet; so lines of a load that stopped before the totals were
+    written are reported by the next run.
     """
-    names = {"daily_sales": ("day", "sale_date"), "weekly_sales": ("week", "week_start_monday")}
-    if not all(list_versions(store.spark, f"{store.root}/{name}.parquet") for name in names):
-        _store_totals(store, _sales_totals(store.read("fact_sales_line")))
-    before = {name: materialize(stored_totals(store, name), "before") for name in names}
+    before = _current_totals(store)
     load.load_batch(sheet_rows, sheet_files, store, at)
-    after = _sales_totals(store.read("fact_sales_line"))
-    changed = []
-    for name, (period, key) in names.items():
-        old = before[name].select(key, F.col("revenue").alias("previous_revenue"),
-                                  F.col("line_count").alias("previous_lines"))
-        changed.append(
-            after[name].join(old, key, "left").select(
-                F.lit(period).alias("period"), F.col(key).alias("period_start"),
-                F.coalesce("previous_revenue", F.lit(0).cast(SUM_MONEY)).alias("previous_revenue"),
-                F.coalesce("previous_lines", F.lit(0)).cast("bigint").alias("previous_lines"),
-                "revenue", "line_count")
-            .where("line_count > previous_lines"))
-    _store_totals(store, after)
-    return changed[0].unionByName(changed[1])
+    new = _totals(uncounted_lines(store, before))
+    money = lambda c, side: F.coalesce(F.col(f"{side}.{c}"), F.lit(0).cast(SUM_MONEY))
+    both = lambda c: (money(c, "old") + money(c, "new")).cast(SUM_MONEY).alias(c)
+    old_lines = F.coalesce("old.line_count", F.lit(0)).cast("bigint")
+    after = materialize(
+        before.alias("old").join(new.alias("new"), ["period", "period_start"], "full").select(
+            "period", "period_start", money("revenue", "old").alias("previous_revenue"),
+            old_lines.alias("previous_lines"), both("revenue"), both("units"),
+            (old_lines + F.coalesce("new.line_count", F.lit(0))).alias("line_count"),
+            F.coalesce("new.last_line", "old.last_line").alias("last_line")), "totals")
+    grown = after.where("line_count > previous_lines")
+    if not grown.isEmpty():
+        _store_totals(store, after)
+    return grown.select("period", "period_start", "previous_revenue", "previous_lines", "revenue", "line_count")
 
 
 # ------------------------------------------------------------------ corrected workbooks

@@ -1,11 +1,12 @@
 """Spreadsheet workbooks (.xlsx) read in parallel on the executors.
 
-Files are listed and loaded by Spark's ``binaryFile`` source; each executor
-decodes whole workbooks (a workbook cannot be split) once each with ``zipfile``
-and ``xml.etree`` and emits text cells with their lineage.  Only the first sheet is read, with row 1 as the header.  Cells
-keep their text; numbers are written without a trailing ``.0`` when whole,
-and date-formatted numbers become ``yyyy-MM-dd HH:mm:ss`` text.  A file that can't
-be decoded has no rows and is listed with its error.
+Files are listed and loaded by Spark's ``binaryFile`` source, so they can lie in
+any store that Spark reads.  A workbook can't be split; one task decodes it,
+row by row, and passes its rows on in small batches.  Besides the packed file it
+holds the workbook's distinct texts and a single batch, however long the sheet is.
+Only the first sheet is read, with row 1 as the header.  Cells keep their text;
+numbers are written without a trailing ``.0`` when whole, and date-formatted
+numbers become ``yyyy-MM-dd HH:mm:ss`` text.
 """
 
 from __future__ import annotations
@@ -18,18 +19,24 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.plans.store import materialize
 from tallyhouse.schemas import REQUIRED_HEADERS
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+BATCH_ROWS = 2000
+
 # Built-in number formats that show dates or times.
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
@@ -75,8 +82,8 @@ def _serial_to_text(v: str, date1904: bool) -> str:
     return f"{text}.{moment.microsecond // 1000:03d}" if moment.microsecond else text
 
 
-def decode_workbook(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, str]]]]:
-    """Sheet names and the first sheet's non-empty rows as (row number, {column: text})."""
+def open_workbook(data: bytes) -> tuple[list[str], Iterator[tuple[int, dict[int, str]]]]:
+    """Sheet names, and the first sheet's non-empty rows one by one as (row number, {column: text})."""
     z = zipfile.ZipFile(io.BytesIO(data))
     names = set(z.namelist())
     wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -91,8 +98,8 @@ def decode_workbook(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, s
         posixpath.join("xl", target))
     shared = []
     if "xl/sharedStrings.xml" in names:
-        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        with z.open("xl/sharedStrings.xml") as part:
+            shared = [_text(si) for si in _elements(part, "si")]
     date_styles = set()
     if "xl/styles.xml" in names:
         st = ET.fromstring(z.read("xl/styles.xml"))
@@ -102,111 +109,143 @@ def decode_workbook(data: bytes) -> tuple[list[str], list[tuple[int, dict[int, s
             fid = int(xf.get("numFmtId", "0"))
             if fid in DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
                 date_styles.add(i)
-    rows = []
-    sheet = ET.fromstring(z.read(sheet_path))
-    for pos, row in enumerate(sheet.iter(f"{{{_NS['m']}}}row"), start=1):
-        number = int(row.get("r", pos))
-        cells = {}
-        for col_pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _col_index(ref) if ref else col_pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                text = _text(is_node) if is_node is not None else None
-            elif v is None or v.text is None:
-                text = None
-            elif kind == "s":
-                text = shared[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = v.text
-            elif int(c.get("s", "0")) in date_styles:
-                text = _serial_to_text(v.text, date1904)
-            else:
-                text = _number_text(v.text)
-            if text is not None:
-                cells[col] = text
-        if cells:
-            rows.append((number, cells))
-    return sheet_names, rows
-
-
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """One-row batch, sheet names, rows and error (or None) of every file."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            names, rows, error = [], [], None
-            try:
-                names, rows = decode_workbook(batch.column("content")[i].as_py())
-            except UNREADABLE as e:
-                error = f"{type(e).__name__}: {e}"
-            yield batch.slice(i, 1), names, rows, error
-
-
-def _header(rows: list[tuple[int, dict[int, str]]]) -> list[str]:
-    cells = next((cells for number, cells in rows if number == 1), {})
+    return sheet_names, _sheet_rows(z, sheet_path, shared, date_styles, date1904)
+
+
+def _elements(part: IO[bytes], name: str) -> Iterator[ET.Element]:
+    """The elements of one name in an XML file; each is forgotten once the next is asked for."""
+    parents = []
+    for event, node in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{_NS['m']}}}{name}":
+            yield node
+            parents[-1].clear()
+
+
+def _sheet_rows(z: zipfile.ZipFile, path: str, shared: list[str], date_styles: set[int],
+                date1904: bool) -> Iterator[tuple[int, dict[int, str]]]:
+    with z.open(path) as sheet:
+        for pos, row in enumerate(_elements(sheet, "row"), start=1):
+            cells = {}
+            for col_pos, c in enumerate(row.findall("m:c", _NS)):
+                ref = c.get("r")
+                text = _cell_text(c, shared, date_styles, date1904)
+                if text is not None:
+                    cells[_col_index(ref) if ref else col_pos] = text
+            if cells:
+                yield int(row.get("r", pos)), cells
+
+
+def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int], date1904: bool) -> str | None:
+    kind = c.get("t", "n")
+    v = c.find("m:v", _NS)
+    if kind == "inlineStr":
+        inline = c.find("m:is", _NS)
+        return _text(inline) if inline is not None else None
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return v.text
+    if int(c.get("s", "0")) in date_styles:
+        return _serial_to_text(v.text, date1904)
+    return _number_text(v.text)
+
+
+def _header(cells: dict[int, str]) -> list[str]:
     return [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]
 
 
-def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-            .option("recursiveFileLookup", True).load(path)
-            .select(F.regexp_replace("path", r"^file:", "").alias("source_path"),
-                    F.substring_index("path", "/", -1).alias("source_file"),
-                    F.col("modificationTime").alias("modified_at"),
-                    F.col("length").alias("byte_size"), "content"))
-
-
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per workbook: path, base name, sheet names, header row, time, size and error.
-
-    ``error`` is null unless the file can't be decoded; such a file has no
-    sheet names and no headers, so a load rejects it.  Files without a single
-    byte aren't listed, as Spark's file sources pass over them.
+_LINEAGE = ["source_path", "source_file", "modified_at", "byte_size"]
+_DECODED = pa.schema([
+    ("source_path", pa.string()), ("source_file", pa.string()), ("modified_at", pa.timestamp("us", "UTC")),
+    ("byte_size", pa.int64()), ("source_row_number", pa.int32()), *((c, pa.string()) for c in RAW_COLUMNS),
+    ("sheet_names", pa.list_(pa.string())), ("headers", pa.list_(pa.string())), ("error", pa.string())])
+
+
+def _batch(file: pa.RecordBatch, values: dict[str, list]) -> pa.RecordBatch:
+    """Rows of one file; columns without values are null."""
+    n = len(next(iter(values.values())))
+    same = pa.array([0] * n, pa.int32())
+    lineage = {c: file[c].take(same) for c in _LINEAGE}
+    return pa.RecordBatch.from_arrays(
+        [lineage[f.name].cast(f.type) if f.name in lineage else pa.array(values.get(f.name, [None] * n), f.type)
+         for f in _DECODED], schema=_DECODED)
+
+
+def _decode_file(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of one workbook in small batches, then one row that describes the workbook."""
+    names, header, error = [], [], None
+    try:
+        names, rows = open_workbook(file["content"][0].as_py())
+        places = [None] * len(REQUIRED_HEADERS)
+        while part := list(islice(rows, BATCH_ROWS)):
+            if part[0][0] == 1:
+                header = _header(part.pop(0)[1])
+                places = [header.index(h) if h in header else None for h in REQUIRED_HEADERS]
+            if part:
+                yield _batch(file, {"source_row_number": [number for number, _ in part]} | {
+                    column: [cells.get(place) for _, cells in part]
+                    for column, place in zip(RAW_COLUMNS, places)})
+    except UNREADABLE as e:
+        names, header, error = [], [], f"{type(e).__name__}: {e}"
+    yield _batch(file, {"sheet_names": [names], "headers": [header], "error": [error]})
+
+
+def _decode_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every workbook's rows and, without a row number, the workbook itself."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from _decode_file(batch.slice(i, 1))
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", True).load(path)
+             .select(F.regexp_replace("path", r"^file:", "").alias("source_path"),
+                     F.substring_index("path", "/", -1).alias("source_file"),
+                     F.col("modificationTime").alias("modified_at"),
+                     F.col("length").alias("byte_size"), "content"))
+    return files.mapInArrow(run, from_arrow_schema(_DECODED))
+
+
+def read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """All workbooks under a folder, each decoded once: their rows and the list of workbooks.
+
+    What a load needs.  The decoded rows are kept as a table under the shared
+    checkpoint folder.  The first table has the ``sheet_rows`` shape: cells are
+    matched to the required headers by exact header text (the first column
+    carrying it), and a missing header leaves its cell null.  Row numbers are
+    sheet rows, so blank interior rows leave gaps, and the base name comes from
+    the path.
+
+    The second has one row per workbook: path, base name, sheet names, header
+    row, time, size and ``error``.  The error is null unless the file can't be
+    decoded; such a file has no rows, no sheet names and no headers, so a load
+    rejects it.  Files without a single byte aren't listed, as Spark's file
+    sources pass over them.
     """
+    decoded = materialize(_decode_folder(spark, path), "workbooks")
+    files = decoded.where("source_row_number is null").select(
+        "source_path", "source_file", "sheet_names", "headers", "modified_at", "byte_size", "error")
+    # The first rows of a damaged sheet may be read before the damage shows.
+    damaged = files.where("error is not null").select("source_path")
+    rows = decoded.where("source_row_number is not null").join(damaged, "source_path", "left_anti").select(
+        "source_path", "source_file", "source_row_number", F.col("modified_at").alias("file_modified_at"),
+        *RAW_COLUMNS)
+    return rows, files
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, names, rows, error in _decoded(batches):
-            text_lists = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [file["source_path"], file["source_file"], pa.array([names], text_lists),
-                 pa.array([_header(rows)], text_lists), file["modified_at"], file["byte_size"],
-                 pa.array([error], pa.string())],
-                ["source_path", "source_file", "sheet_names", "headers", "modified_at", "byte_size",
-                 "error"])
 
-    return _workbook_files(spark, path).mapInArrow(
-        run, "source_path string, source_file string, sheet_names array<string>, "
-             "headers array<string>, modified_at timestamp, byte_size long, error string")
+def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The list of workbooks alone, see :func:`read_workbooks`."""
+    return read_workbooks(spark, path)[1]
 
 
 def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Landed rows (the ``sheet_rows`` shape) of every workbook under ``path``.
-
-    Cells are matched to the required headers by exact header text (the
-    first column carrying it); a missing header leaves its cell null.  Row
-    numbers are sheet rows, so blank interior rows leave gaps, and the base
-    name comes from the path.  A file that can't be decoded gives no rows;
-    :func:`read_workbook_files` tells why.
-    """
-    columns = ["source_path", "source_file", "source_row_number", "file_modified_at", *RAW_COLUMNS]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, _, rows, _ in _decoded(batches):
-            header = _header(rows)
-            places = [header.index(h) if h in header else None for h in REQUIRED_HEADERS]
-            rows = [(number, cells) for number, cells in rows if number > 1]
-            same = pa.array([0] * len(rows), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [file["source_path"].take(same), file["source_file"].take(same),
-                 pa.array([number for number, _ in rows], pa.int32()),
-                 file["modified_at"].take(same),
-                 *(pa.array([cells.get(place) for _, cells in rows], pa.string())
-                   for place in places)], columns)
-
-    return _workbook_files(spark, path).mapInArrow(
-        run, "source_path string, source_file string, source_row_number int, "
-             "file_modified_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    """The landed rows alone, see :func:`read_workbooks`."""
+    return read_workbooks(spark, path)[0]

@@ -37,6 +37,27 @@ def test_totals_follow_a_load(spark, workdir, case):
     assert not upkeep.refresh_sales_totals(rows, files, store).collect()
 
 
+def test_totals_read_new_lines_only_and_catch_up_after_a_stop(spark, workdir):
+    d = data_dir("sf0.001")
+    store = WarehouseStore.copy_of(spark, d, workdir + "/wh")
+    rows, files = jobs._landing(spark, d)
+    upkeep.refresh_sales_totals(rows.limit(0), files.limit(0), store)
+    before = store.row_count("fact_sales_line")
+    totals = upkeep.read_latest(spark, upkeep._totals_path(store), upkeep.TOTALS)
+    load.import_sales_batch(rows, files, store).collect()  # stopped before its totals
+    inserted = store.row_count("fact_sales_line") - before
+    new = upkeep.uncounted_lines(store, totals)
+    assert new.count() == inserted > 0
+    assert "GreaterThan(line_id," in new._jdf.queryExecution().executedPlan().toString()
+    grown = upkeep.refresh_sales_totals(rows, files, store).where("period = 'day'").collect()
+    assert sum(r.line_count - r.previous_lines for r in grown) == inserted
+    # Totals of a fact that was replaced start anew.
+    store.replace("fact_sales_line", store.read("fact_sales_line").where("sale_date < '2026-01-01'"))
+    upkeep.refresh_sales_totals(rows.limit(0), files.limit(0), store)
+    assert_same_rows(spark_rows(upkeep.stored_totals(store, "daily_sales")),
+                     spark_rows(reports.daily_sales(store.read("fact_sales_line"))))
+
+
 def test_corrected_workbooks_replace_their_lines(case):
     d, store, rows, files = case
     before = store.read("fact_sales_line").drop("sale_month").collect()

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import os
+import tracemalloc
+import zipfile
 
 import pandas as pd
 
-from tallyhouse.sources.workbooks import read_sales_workbooks, read_workbook_files
+from tallyhouse.sources.workbooks import (
+    open_workbook, read_sales_workbooks, read_workbook_files, read_workbooks,
+)
 from tallyhouse.schemas import REQUIRED_HEADERS
 
 from tests.helpers import data_dir
@@ -81,14 +85,38 @@ def test_damaged_file_is_listed_and_the_others_are_read(spark, workdir):
     for name, data in {"cut.xlsx": content[:-40], "text.xlsx": b"no archive", "none.xlsx": b""}.items():
         with open(os.path.join(folder, name), "wb") as f:
             f.write(data)
-    rows = read_sales_workbooks(spark, folder)
+    # A sheet that breaks off after more rows than one batch holds.
+    with zipfile.ZipFile(good) as source, zipfile.ZipFile(os.path.join(folder, "torn.xlsx"), "w") as torn:
+        for part in source.namelist():
+            text = source.read(part)
+            if part.endswith("sheet1.xml"):
+                text = text.partition(b"</sheetData>")[0] + b'<row><c><v>1</v></c></row>' * 5000
+            torn.writestr(part, text)
+    rows, files = read_workbooks(spark, folder)
     assert [r.source_file for r in rows.collect()] == ["good.xlsx"]
-    errors = {r.source_file: r.error for r in read_workbook_files(spark, folder).collect()}
+    errors = {r.source_file: r.error for r in files.collect()}
     assert errors.pop("good.xlsx") is None
     # Spark's file sources pass over files without bytes.
-    assert sorted(errors) == ["cut.xlsx", "text.xlsx"] and all(errors.values())
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+    assert sorted(errors) == ["cut.xlsx", "text.xlsx", "torn.xlsx"] and all(errors.values())
+    # Both tables come from what was decoded once.
+    for table in (rows, files):
+        assert "MapInArrow" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_memory_does_not_grow_with_the_sheet(workdir):
+    def peak(rows: int) -> int:
+        path = os.path.join(workdir, f"{rows}.xlsx")
+        write_xlsx(path, {1: list(REQUIRED_HEADERS)} | {i + 2: ["t", "p", 1.5, i % 7] for i in range(rows)})
+        with open(path, "rb") as f:
+            data = f.read()
+        tracemalloc.start()
+        names, found = open_workbook(data)
+        assert names == ["Sheet1"] and sum(1 for _ in found) == rows + 1
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(40_000) < 1.5 * peak(4_000)
 
 
 def test_date_cells_keep_fractions_of_a_second():

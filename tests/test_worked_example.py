@@ -8,7 +8,7 @@ from tallyhouse.operators import quality, reports, staging
 from tallyhouse.plans import load
 from tallyhouse.plans.store import WarehouseStore
 from tallyhouse.schemas import REQUIRED_HEADERS
-from tallyhouse.sources.workbooks import read_sales_workbooks, read_workbook_files
+from tallyhouse.sources.workbooks import read_sales_workbooks, read_workbooks
 
 from tests.xlsx_writer import write_xlsx
 
@@ -45,8 +45,7 @@ def _write(folder, name, *change):
 
 
 def _load(spark, folder, store):
-    outcome = load.import_sales_batch(read_sales_workbooks(spark, folder),
-                                      read_workbook_files(spark, folder), store)
+    outcome = load.import_sales_batch(*read_workbooks(spark, folder), store)
     return {r.source_file: r for r in outcome.collect()}
 
 
