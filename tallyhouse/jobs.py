@@ -493,6 +493,15 @@ def export_weekly_report_bundle_job(spark: SparkSession, folder: str) -> DataFra
                                               new_scratch_folder(spark, "reports"))
 
 
+def reissue_weekly_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed batch and publish anew the reports of the weeks it changes."""
+    from tallyhouse.plans import bundle
+    from tallyhouse.plans.store import new_scratch_folder
+
+    return bundle.reissue_weekly_reports(*_landing(spark, folder), _writable_warehouse(spark, folder),
+                                         new_scratch_folder(spark, "reports"), LOAD_TIME)
+
+
 def dashboard_report_pack_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import bundle
 

@@ -222,28 +222,37 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 def reconcile_period_totals(fact: DataFrame, dim_product: DataFrame, dim_seller: DataFrame,
                             dim_shipping: DataFrame, start, end) -> DataFrame:
-    """A period's revenue from each view, the orphan revenue between them, and a balance flag."""
+    """A period's revenue from each view, the orphan revenue between them, and a balance flag.
+
+    Grouping sets add up the lines by day, seller, product and carrier in one
+    pass; the few sums per id are then looked up in the dimensions.
+    """
     s, e = as_date(start), as_date(end)
-    zero = F.lit(0).cast(SUM_MONEY)
-    lines = in_date_range(fact, s, e)
-
-    def total(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum("revenue"), zero).cast(SUM_MONEY).alias(name))
-
-    def orphan(dim: DataFrame, key: str, name: str) -> DataFrame:
-        lost = lines.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-        return lost.agg(F.coalesce(F.sum("line_total"), zero).cast(SUM_MONEY).alias(name))
-
-    summary = period_summary(fact, s, e).select("start_date", "end_date", "revenue")
-    row = one_row(
-        summary,
-        total(seller_ranking(fact, dim_seller, s, e), "seller_revenue"),
-        total(product_revenue(fact, dim_product, s, e), "product_revenue"),
-        total(shipping_breakdown(fact, dim_shipping, s, e), "shipping_revenue"),
-        total(daily_sales(lines), "daily_revenue"),
-        orphan(dim_seller, "seller_id", "orphan_seller_revenue"),
-        orphan(dim_product, "product_id", "orphan_product_revenue"),
-    )
+    views = {"summary": [], "daily": ["sale_date"], "seller": ["seller_id"], "product": ["product_id"],
+             "shipping": ["shipping_company_id"]}
+    keys = [key for columns in views.values() for key in columns]
+    sums = in_date_range(fact, s, e).groupingSets(list(views.values()), *keys).agg(
+        F.grouping_id().alias("_view"), F.sum("line_total").alias("_revenue"))
+    # A grouping id has a bit for every key that a set leaves out, the first key's being the highest.
+    number = {view: sum(1 << (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in columns)
+              for view, columns in views.items()}
+    for dim, key, known in ((dim_seller, "seller_id", "_seller"), (dim_product, "product_id", "_product"),
+                            (dim_shipping, "shipping_company_id", "_carrier")):
+        sums = sums.join(dim.where(F.col(key).isNotNull()).select(key, F.lit(True).alias(known)), key, "left")
+
+    def total(view: str, name: str, which: Column | None = None) -> Column:
+        mine = F.col("_view") == number[view]
+        revenue = F.when(mine if which is None else mine & which, F.col("_revenue"))
+        return F.coalesce(F.sum(revenue), F.lit(0)).cast(SUM_MONEY).alias(name)
+
+    row = sums.agg(
+        total("summary", "revenue"),
+        total("seller", "seller_revenue", F.col("_seller").isNotNull()),
+        total("product", "product_revenue", F.col("_product").isNotNull()),
+        total("shipping", "shipping_revenue"), total("daily", "daily_revenue"),
+        total("seller", "orphan_seller_revenue", F.col("_seller").isNull()),
+        total("product", "orphan_product_revenue", F.col("_product").isNull()),
+    ).select(F.lit(s).alias("start_date"), F.lit(e).alias("end_date"), "*")
     r = F.col("revenue")
     return row.withColumn(
         "balanced",

@@ -55,3 +55,8 @@ def test_scans_read_only_needed_columns(spark):
     fact = jobs.read_table(spark, data_dir("sf0.001"), "fact_sales_line")
     plan = _plan(quality.dq_summary(fact, "2026-01-01", "2026-01-31"))
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_all_views_of_a_period_come_from_one_scan_of_the_fact(spark):
+    plan = _plan(jobs.reconcile_period_totals_job(spark, data_dir("sf0.001")))
+    assert plan.count("fact_sales_line.parquet") == 1
