@@ -21,12 +21,8 @@ from tallyhouse.plans.store import materialize
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-# A limit lies this many times the distance between lower quartile and median beyond the latter:
-# over six standard deviations where a measure is normally distributed.
-SPREAD = 9.5
-# Least distance between the median and the limit, for groups with hardly any spread.
-LEAST_DISTANCE = {"symbols_per_word": 0.1, "repeated_lines": 0.3, "repeated_words": 0.25,
-                  "word_length": 2.0}
+# How far documents must lie apart, from one percentile to the next, to count as two kinds.
+LEAST_GAP = {"symbols_per_word": 0.1, "repeated_lines": 0.3, "repeated_words": 0.35, "word_length": 1.5}
 # Documents typical for its language that count towards every group.
 BORROWED = 20
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -84,14 +80,19 @@ def _base_failed() -> Column:
             | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
 
 
-def group_limits(counts: DataFrame, spread: float = SPREAD) -> DataFrame:
+def group_limits(counts: DataFrame) -> DataFrame:
     """One row per language and source with the upper limit of each measure.
 
-    The quantiles of a group are those that it would have with ``BORROWED`` more
-    documents, which lie at the same quantile of its language, so that a
-    few bad documents can't set the limits of a small group.  Documents that fail
-    whatever the limits are don't count, and of the others only the lower half
-    sets the limits, so a fault that a large minority shares is still found.
+    Good and faulty documents are two kinds, with hardly any between them.  A
+    group's limit is the middle of the first gap above its median, wherever its
+    documents leave one; without a gap it is their highest value.  So a fault is
+    found whether one document has it or nearly half of them, and what is usual in
+    a group is never a fault there.
+
+    The percentiles of a group are those that it would have with ``BORROWED`` more
+    documents, which lie at the same percentile of its language, so that a few
+    bad documents can't set the limits of a small group.  Documents that fail
+    whatever the limits are don't count.
     """
     good = counts.where(~_base_failed())
     names = list(_measures())
@@ -100,33 +101,39 @@ def group_limits(counts: DataFrame, spread: float = SPREAD) -> DataFrame:
         *(F.kll_sketch_agg_double(m).alias(name) for name, m in _measures().items()))
     languages = groups.groupBy(F.col("lang").alias("language")).agg(
         *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names))
-
-    def limit(name: str) -> Column:
-        # Sketches take fixed ranks only, so the one wanted is picked from all percentiles.
-        percentiles = F.kll_sketch_get_quantile_double(
-            F.col(name), F.array(*(F.lit(i / 100) for i in range(101))))
-
-        def own(rank: Column) -> Column:
-            return F.get(percentiles, F.round(100 * rank).cast("int"))
-
-        def quantile(q: float) -> Column:
-            usual = F.kll_sketch_get_quantile_double(F.col(f"all_{name}"), F.lit(q))
+    percents = F.array(*(F.lit(i / 100) for i in range(101)))
+    found = groups.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(
+        "lang", "source", "n", *(F.kll_sketch_get_quantile_double(F.col(c), percents).alias(c)
+                                 for name in names for c in (name, f"all_{name}")))
+
+    def smoothed(name: str) -> Column:
+        """The percentiles from the median on."""
+        def percentile(q: Column) -> Column:
+            def own(rank: Column) -> Column:
+                return F.get(F.col(name), F.round(rank).cast("int"))
+
+            usual = F.get(F.col(f"all_{name}"), q)
             # Ranks among the group's own documents if the borrowed ones are all below or above.
             above = q * (F.col("n") + BORROWED) / F.col("n")
-            below = above - BORROWED / F.col("n")
+            below = above - 100 * BORROWED / F.col("n")
             at_least = F.when(below > 0, F.greatest(usual, own(below))).otherwise(usual)
-            return F.when(above < 1, F.least(at_least, own(above))).otherwise(at_least)
+            return F.when(above < 100, F.least(at_least, own(above))).otherwise(at_least)
+
+        return F.transform(F.sequence(F.lit(50), F.lit(100)), percentile)
 
-        low, middle = quantile(0.25), quantile(0.5)
-        return middle + F.greatest(spread * (middle - low), F.lit(LEAST_DISTANCE[name]))
+    def limit(name: str) -> Column:
+        values = F.col(name)
+        gap = F.get(F.filter(F.sequence(F.lit(0), F.lit(49)), lambda i: (
+            F.get(values, i + 1) - F.get(values, i) >= LEAST_GAP[name])), F.lit(0))
+        middle = (F.get(values, gap) + F.get(values, gap + 1)) / 2
+        return F.coalesce(middle, F.get(values, F.lit(50)))
 
-    return (groups.join(languages, F.col("lang").eqNullSafe(F.col("language")))
-            .select("lang", "source", *(limit(name).alias(f"{name}_limit") for name in names)))
+    upper = found.select("lang", "source", *(smoothed(name).alias(name) for name in names))
+    return upper.select("lang", "source", *(limit(name).alias(f"{name}_limit") for name in names))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", source_col: str = "source",
-                  spread: float = SPREAD) -> DataFrame:
+                  lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """One row per document: its counts, ``base_failed`` and ``kept``.
 
     ``base_failed`` holds for texts of under 50 words and for those with more
@@ -137,7 +144,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     counts = materialize(document_counts(docs, id_col, text_col, lang_col, source_col), "counts")
     # Sketches draw at random: written once, the limits are the same for every task and retry.
-    limits = materialize(group_limits(counts, spread), "limits").withColumnsRenamed(
+    limits = materialize(group_limits(counts), "limits").withColumnsRenamed(
         {"lang": "limit_lang", "source": "limit_source"})
     judged = counts.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang"))
                          & F.col("source").eqNullSafe(F.col("limit_source")), "left")

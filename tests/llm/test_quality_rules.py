@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from tallyhouse.llm.quality_rules import judge_quality, text_counts
+from tallyhouse.llm.quality_rules import document_counts, group_limits, judge_quality, text_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, limit_lang int"
 
@@ -57,5 +57,18 @@ def test_faults_of_a_large_minority_are_found(spark):
     assert {r.doc_id for r in got if not r.kept} == {k for k in range(len(rows)) if k % 10 < 3}
 
 
+def test_limits_lie_between_the_kinds_of_each_group(spark):
+    """All texts are made up: clean ones with some symbols, faulty ones with many more."""
+    rng = random.Random(4)
+    text = lambda share: " ".join(f"w{rng.randrange(10**6)}" + "#" * (rng.random() < share) for _ in range(200))
+    kinds = {"news": (0.0, 0.5), "forum": (0.3, 0.9), "manual": (0.1, 0.1)}
+    rows = [(i, text(kinds[source][i % 5 == 0]), "en", source, None, 0) for source in kinds for i in range(250)]
+    counts = document_counts(spark.createDataFrame(rows, SCHEMA))
+    limits = {r.source: r.symbols_per_word_limit for r in group_limits(counts).collect()}
+    assert 0.1 < limits["news"] < 0.4 < limits["forum"] < 0.8
+    measured = [r.n_symbols / r.n_words for r in counts.where("source = 'manual'").collect()]
+    assert limits["manual"] >= sorted(measured)[-3]
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []
