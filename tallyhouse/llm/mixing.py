@@ -1,9 +1,11 @@
 """A training mixture: how much of each source to take, to the word.
 
-Every source has a target, its weight's share of the mixture.  Its documents
-are spread over shards, as many as its own size asks for, and Sainte-Lague
-apportionment deals the target's words to these cells by highest quotients, so
-small sources meet their targets in a corpus of any size.  The cell then takes
+Sources compete for the mixture's words by Sainte-Lague apportionment: each word
+goes to the source with the highest quotient of weight and words won so far,
+and a source that has won twice what it holds leaves the race.  With blocks of a
+single word, small sources meet their targets in a corpus of any size.  The
+documents of a source are spread over shards, as many as its size asks for, and
+the shards compete for the source's words in the same way.  A shard then takes
 its documents in a seeded order, from the start again when the quota exceeds
 what it holds, until the quota is full.
 """
@@ -29,6 +31,8 @@ SEED = 17
 # power of two.  Each shard cuts one document at most, so it should hold many.
 SHARD_WORDS = 250_000
 MOST_SHARDS = 1024
+# Rows of quotas, each of about a hundred bytes, that are sent to every task instead of joined.
+BROADCAST_QUOTAS = 100_000
 
 
 def capped_targets(sizes: Mapping, weights: Mapping, total: float,
@@ -73,22 +77,29 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return out
 
 
-def whole_words(targets: Mapping) -> dict:
-    """The targets rounded so that their total is kept; those without a fraction stay as they are."""
-    words = {s: int(t) for s, t in targets.items()}
-    left = round(sum(targets.values())) - sum(words.values())
-    for s in sorted(targets, key=lambda s: words[s] - targets[s])[:left]:
-        words[s] += 1
-    return words
+def source_quotas(weights: Mapping, caps: Mapping, words: int) -> dict:
+    """Words that every source wins; one that reaches its cap leaves the race.
 
-
-def cell_quotas(cells: Mapping[tuple, int], targets: Mapping) -> dict:
-    """Words to take from every (source, shard) cell; those of a source add up to its target."""
+    Quotients of different sources don't depend on each other, so those that
+    stay win what they'd win without the others.
+    """
+    won, racing = {}, list(weights)
+    while racing:
+        found = dict(zip(racing, sainte_lague([weights[s] for s in racing], words)))
+        full = {s: caps[s] for s in racing if found[s] >= caps[s]}
+        won |= full or found
+        words -= sum(full.values())
+        racing = [s for s in racing if s not in full] if full else []
+    return won
+
+
+def cell_quotas(cells: Mapping[tuple, int], quotas: Mapping) -> dict:
+    """Words to take from every (source, shard) cell; those of a source add up to its quota."""
     shards = defaultdict(list)
     for source, shard in sorted(cells, key=lambda c: c[1]):
         shards[source].append(shard)
     out = {}
-    for source, words in whole_words(targets).items():
+    for source, words in quotas.items():
         votes = [cells[source, shard] for shard in shards[source]]
         for shard, quota in zip(shards[source], sainte_lague(votes, words)):
             out[source, shard] = quota
@@ -133,9 +144,10 @@ def plan_mixture(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]],
     cells = defaultdict(int)
     for r in found:
         cells[r.source, r.part % shards[r.source]] += r["size"]
-    targets = capped_targets(sizes, dict(zip(sources, weigh(sources))), share * words, max_repeats)
-    targets = {s: targets[s] for s in sources}
-    quotas = cell_quotas(cells, targets)
+    weights = dict(zip(sources, weigh(sources)))
+    targets = capped_targets(sizes, weights, share * words, max_repeats)
+    caps = {s: int(max_repeats * sizes[s]) for s in sources}
+    quotas = cell_quotas(cells, source_quotas(weights, caps, round(share * words)))
     table = []
     for r in found:
         cell = r.source, r.part % shards[r.source]
@@ -144,6 +156,9 @@ def plan_mixture(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]],
     table = docs.sparkSession.createDataFrame(
         table, "of string, of_part long, shard long, source_size long, target double, passes long, "
                "rest long")
+    # With few sources the quotas go to every task, and the texts are shuffled only to be ordered.
+    if len(found) <= BROADCAST_QUOTAS:
+        table = F.broadcast(table)
 
     order = Window.partitionBy("source", "shard").orderBy("place", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -178,10 +193,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]], s
     copies = planned.select("row", F.explode(F.concat(
         F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")),
         F.coalesce(part, F.array().cast("array<long>")))).alias("words"))
-    mixed = copies.select("row.*", F.col("words").alias("_words"))
-    clean = mixed.withColumn(text_col, cut(F.col(text_col).cast("string"), "_words")).select(
-        *docs.columns)
+    clean = copies.select("row", cut(F.col("row")[text_col].cast("string"), "words").alias("text"))
+    new = {text_col: F.col("text")}
     if length_col and length_col in docs.columns:
-        kind = docs.schema[length_col].dataType
-        clean = clean.withColumn(length_col, F.length(text_col).cast(kind))
-    return clean
+        new[length_col] = F.length("text").cast(docs.schema[length_col].dataType)
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import mixing
 from tallyhouse.llm.jobs import mix_weights
 
-SCHEMA = "doc_id long, text string, source string, size int, n_chars long"
+SCHEMA = "doc_id long, text string, source string, _words int, n_chars long"
 
 
 @settings(max_examples=200, deadline=None)
@@ -20,6 +20,18 @@ def test_seats_go_to_the_highest_quotients(votes, seats):
     assert mixing.sainte_lague(votes, seats) == got
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 50), st.integers(0, 60)), min_size=1, max_size=8), st.integers(0, 300))
+def test_sources_win_by_highest_quotient_until_they_are_full(sources, words):
+    weights, caps = (dict(enumerate(x)) for x in zip(*sources))
+    words = min(words, sum(caps.values()))
+    got = dict.fromkeys(weights, 0)
+    for _ in range(words):
+        winner = max((s for s in weights if got[s] < caps[s]), key=lambda s: (weights[s] / (2 * got[s] + 1), -s))
+        got[winner] += 1
+    assert mixing.source_quotas(weights, caps, words) == got
+
+
 def test_targets_stop_at_the_cap():
     sizes, weights = {"a": 100, "b": 10, None: 1000, "z": 0}, {"a": 3, "b": 1, None: 2, "z": 5}
     got = mixing.capped_targets(sizes, weights, 1665.0)
