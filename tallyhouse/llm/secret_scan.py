@@ -33,7 +33,6 @@ MIN_ASSIGNED = 8
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_CANDIDATE = 16
 LETTER = re.compile(r"[A-Za-z]")
-DIGIT = re.compile(r"[0-9]")
 SENSITIVE = re.compile(
     r"passw|passphrase|secret|token|api.?key|private.?key|access.?key|credential|bearer|auth",
     re.IGNORECASE | re.ASCII)
@@ -41,9 +40,11 @@ SENSITIVE_REACH = 48
 # Characters around a candidate that the compressor sees first.
 SURROUNDINGS = 1024
 # Added bytes per character from which a string counts as new.
-NOVELTY = 0.7
-# The same for strings without digits, which are names more often than secrets.
-NOVELTY_WITHOUT_DIGITS = 0.85
+NOVELTY = 0.85
+# The same for strings that change between letters and digits once in five characters or more often.
+# Names hardly do, and random small letters and digits can't add 0.85 bytes each.
+NOVELTY_ALTERNATING = 0.6
+CHANGE = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 # Identifiers and fragments that are common in source code and settings.
 IDENTIFIERS = """
@@ -85,7 +86,7 @@ unknown unlock update upgrade upload user username utility valid validate value
 vendor version vertical video view virtual visible visitor volume wait warning watch web weight
 widget width window word worker workflow workspace wrapper write xml yaml year yield zip zone
 """.split()
-# Stands before the surroundings of strings without digits: in a short text, names look new too.
+# Stands before the surroundings: in a short text, names would look new too.
 KNOWN = " ".join(reversed(IDENTIFIERS))[:2048]
 
 
@@ -97,10 +98,9 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=primed)
 
 
-def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor,
-            known: str = "") -> float:
+def novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
     """Bytes that a string adds to its compressed surroundings, per character."""
-    around = (known + text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode()
+    around = (KNOWN + text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode()
     more = len(compressor.compress(around + text[start:end].encode()))
     return (more - len(compressor.compress(around))) / (end - start)
 
@@ -129,13 +129,13 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[
             size = end - start
             before = bisect_left(starts, end)
             if (size < MIN_CANDIDATE or end in reported or (before and reach[before - 1] > start)
-                    or added.get(end, size) + MIN_CANDIDATE < NOVELTY * size
+                    or added.get(end, size) + MIN_CANDIDATE < NOVELTY_ALTERNATING * size
                     or not LETTER.search(text, start, end)):
                 continue
-            digits = DIGIT.search(text, start, end)
-            new = novelty(text, start, end, compressor, "" if digits else KNOWN)
+            new = novelty(text, start, end, compressor)
             added.setdefault(end, new * size)
-            if new >= (NOVELTY if digits else NOVELTY_WITHOUT_DIGITS):
+            alternating = 5 * len(CHANGE.findall(text, start, end)) >= size
+            if new >= (NOVELTY_ALTERNATING if alternating else NOVELTY):
                 spans.append(("novel", start, end, start))
                 reported.add(end)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))

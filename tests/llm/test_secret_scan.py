@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 from tallyhouse.llm.secret_scan import redact_secrets, scan_secrets
@@ -36,6 +37,39 @@ def test_new_strings_behind_sensitive_words(spark):
     assert plain == repeated == named == []
 
 
+BASE = {  # every known form written out once more, to be tried at every place
+    "assign": r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9+/_.=-]{8,}""",
+    "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
+
+
+def test_known_forms_match_trying_every_place(spark):
+    rng = random.Random(11)
+    parts = ["password", "Secret", "api_key", "apikey", "TOKEN", "=", " : ", '"', "'", "abcdefgh", "x.y-z/1", "AKIA",
+             "A1B2C3D4E5F6", "deadbeef" * 4, "0123456789abcdef", " ", "\n", "é", "short", "ſ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(400)]
+
+    def slow(text):
+        for kind, pattern in BASE.items():
+            at, form = 0, re.compile(pattern, re.ASCII)
+            while at < len(text):
+                found = form.match(text, at)
+                if found:
+                    yield kind, at, found.end()
+                at = found.end() if found else at + 1
+
+    for text, got in zip(texts, spans(spark, *texts)):
+        assert sorted(s for s in got if s[0] != "novel") == sorted(slow(text)), text
+
+
+def test_random_small_letters_and_digits_are_found(spark):
+    rng = random.Random(12)
+    prose = "the quick brown fox jumps over the lazy dog and runs along the river bank " * 3
+    for size in (20, 24, 32):
+        strings = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=size)) for _ in range(200)]
+        got = spans(spark, *(f"{prose} the bearer {s} of it {prose}" for s in strings))
+        assert sum(x == [("novel", len(prose) + 12, len(prose) + 12 + size)] for x in got) >= 190
+
+
 def test_new_strings_anywhere_within_reach(spark):
     rng = random.Random(5)
     mixed = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
@@ -49,8 +83,9 @@ def test_new_strings_anywhere_within_reach(spark):
 
 def test_names_of_common_words_are_no_secrets(spark):
     names = ["applicationConfigurationHandler", "default_connection_factory", "wrapper_service_parser",
-             "requestMessageLibrary", "manager_parameter_value"]
-    assert spans(spark, *(f"the auth {n} of it" for n in names)) == [[]] * 5
+             "requestMessageLibrary", "manager_parameter_value", "connection_handler_v2", "service/config2024/default",
+             "python3/packages/template12"]
+    assert spans(spark, *(f"the auth {n} of it" for n in names)) == [[]] * len(names)
 
 
 def test_redaction_keeps_rows_and_columns(spark):
