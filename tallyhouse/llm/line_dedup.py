@@ -60,7 +60,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .where(F.char_length(trimmed) >= min_chars)
         .select("doc_id", "version", "place", F.xxhash64(line_key(F.col("line"))).alias("line")), "lines")
-    dropped = (lines.join(shared_lines(lines, min_docs), "line").where("doc_id < keeper")
+    # Written first, the few shared lines have a known size, and Spark can split the tasks of very common ones.
+    shared = materialize(shared_lines(lines, min_docs), "shared-lines")
+    dropped = (lines.join(shared, "line").where("doc_id < keeper")
                .groupBy("doc_id", "version").agg(F.collect_set("place").alias("dropped")))
     # The inner function gets the split text as a value; named twice, it would be split for every line.
     left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(
