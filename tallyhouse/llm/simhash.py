@@ -35,6 +35,8 @@ HASH_SEED = 42
 BLOCK = 4096
 # Up to this size all pairs of many blocks are compared together.
 SMALL_BLOCK = 24
+# Fingerprints whose keys one task makes.
+TASK_PRINTS = 16_384
 CHUNK = 1 << 16
 
 
@@ -223,8 +225,10 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
 
 def _groups(rows: DataFrame, first: Column, max_distance: int) -> DataFrame:
     """``fingerprint, first_id, root``: rows are near duplicates where their fingerprints' roots agree."""
-    groups = rows.groupBy("fingerprint").agg(first.alias("first_id"))
-    roots = connected_components(near_links(groups, max_distance))
+    groups = materialize(rows.groupBy("fingerprint").agg(first.alias("first_id")), "groups")
+    # A few megabytes of fingerprints become very many keys, so tasks are made by rows, not by size.
+    tasks = -(-groups.count() // TASK_PRINTS) or 1
+    roots = connected_components(near_links(groups.repartition(tasks, "fingerprint"), max_distance))
     return materialize(
         groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")),
@@ -265,7 +269,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        "fingerprints")
     first = (_groups(rows, F.min(F.struct("doc_id", "digest")), max_distance)
              .groupBy("root").agg(F.min("first_id").alias("first"))
-             .select(F.col("first.doc_id").alias(id_col), F.col("first.digest").alias("_digest")))
-    return (named.withColumn("_digest", _digest(text_col))
-            .join(first, [id_col, "_digest"], "left_semi").dropDuplicates([id_col, "_digest"])
-            .select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull())))
+             .select("first.*"))
+    texts = named.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                         _digest(text_col).alias("digest"))
+    return (texts.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+            .select("row.*").unionByName(docs.where(F.col(id_col).isNull())))

@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm import simhash
 from tallyhouse.llm.components import connected_components
 
-SCHEMA = "doc_id long, text string, fingerprint string, key int"
+SCHEMA = "doc_id long, text string, _digest string, digest int"
 
 
 def slow_fingerprint(text, k=4):
@@ -95,9 +95,9 @@ def test_keeps_one_document_of_each_group(spark):
     rows = [(4, text, "x", 0), (2, text, "y", 0), (2, text, "y", 0), (None, text, "z", 0),
             (9, None, None, None), (8, " ", "w", 0)]
     got = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
-    assert sorted((r.doc_id or -1, r.fingerprint) for r in got.collect()) == [
+    assert sorted((r.doc_id or -1, r["_digest"]) for r in got.collect()) == [
         (-1, "z"), (2, "y"), (8, "w")]
-    assert got.columns == ["doc_id", "text", "fingerprint", "key"]
+    assert got.columns == ["doc_id", "text", "_digest", "digest"]
 
 
 def test_different_texts_under_one_id_are_all_kept(spark):
