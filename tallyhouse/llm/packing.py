@@ -243,7 +243,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 .append_column("offset", pa.array(offset)))
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    place = F.xxhash64("doc_id", "piece", "ids_crc32")
+    # By place in the written table, as equal rows would all fall into one group otherwise.
+    place = F.xxhash64(F.monotonically_increasing_id())
     return (pieces.withColumn("packing_group", F.pmod(place, F.lit(groups)).cast("long"))
             .groupBy("packing_group")
             .applyInArrow(run, f"{columns}, sequence_id long, offset long"))

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -65,6 +65,14 @@ def test_packs_all_lengths_tightly():
     assert (np.where(same, (offset + lengths)[order][:-1], 0) == offset[order][1:]).all()
 
 
+def test_equal_rows_are_dealt_to_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    rows = spark.range(2000).selectExpr("7L AS doc_id", "'the same words' AS text")
+    got = packing.pack_documents(rows, word_tokenizer(), with_ids=False)
+    groups = Counter(r.sequence_id >> 32 for r in got.select("sequence_id").collect())
+    assert groups.total() == 2000 and max(groups.values()) < 200
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty, word_tokenizer(), with_ids=False).collect() == []
