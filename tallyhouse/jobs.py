@@ -564,3 +564,10 @@ def repair_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.plans import upkeep
 
     return upkeep.repair_warehouse(_writable_warehouse(spark, folder))
+
+
+def check_after_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule checks per month after the landed batch, with only the changed months checked anew."""
+    from tallyhouse.plans import checks
+
+    return checks.check_after_load(*_landing(spark, folder), _writable_warehouse(spark, folder), LOAD_TIME)

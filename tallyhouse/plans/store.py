@@ -3,7 +3,8 @@
 Each table is ``<root>/<table>.parquet/version=<n>/``; readers see only the
 highest version.  Appends add part files to the current version, and emptying
 a table starts a new, empty version, so no load, reset or rebuild ever deletes
-a file.  The fact is partitioned by ``sale_month`` inside a version, so a date
+a file.  A version can also be laid over an earlier one: it then replaces whole
+months, which its notes name, and leaves the others where they are.  The fact is partitioned by ``sale_month`` inside a version, so a date
 range reads only the months it touches, and rows are clustered by date within
 files so Parquet statistics skip the rest.
 
@@ -113,6 +114,7 @@ KEY_BUCKETS = 64
 KEY_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("source_row_number", T.IntegerType()),
+    T.StructField("line_id", T.LongType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 
@@ -122,6 +124,19 @@ def name_bucket(source_file: Column) -> Column:
     return F.pmod(F.xxhash64(source_file), F.lit(KEY_BUCKETS)).cast("int")
 
 
+def notes(spark: SparkSession, version_folder: str, kind: str) -> list[str]:
+    """What the empty files ``_<kind>-...`` in a version's folder say; readers of the data skip them."""
+    fs, folder = file_system(spark, version_folder)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return [n.removeprefix(f"_{kind}-") for n in names if n.startswith(f"_{kind}-")]
+
+
+def add_note(spark: SparkSession, version_folder: str, note: str):
+    fs, path = file_system(spark, f"{version_folder}/_{note}")
+    fs.create(path, True).close()
+    return fs, path
+
+
 class KeyTable:
     """The source keys of all lines of the fact, partitioned by a hash of the workbook name.
 
@@ -137,17 +152,12 @@ class KeyTable:
         self.spark = spark
         self.path = f"{root}/loaded_keys.parquet"
 
-    def _note(self, version: int, name: str):
-        fs, path = file_system(self.spark, f"{self.path}/{VERSION_PREFIX}{version}/_{name}")
-        return fs, path
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{version}"
 
     def _notes(self, kind: str) -> list[str]:
         versions = list_versions(self.spark, self.path)
-        if not versions:
-            return []
-        fs, folder = self._note(versions[-1], "")
-        names = [f.getPath().getName() for f in fs.listStatus(folder.getParent())]
-        return [n.removeprefix(f"_{kind}-") for n in names if n.startswith(f"_{kind}-")]
+        return notes(self.spark, self._folder(versions[-1]), kind) if versions else []
 
     def exists(self) -> bool:
         return bool(list_versions(self.spark, self.path))
@@ -159,25 +169,22 @@ class KeyTable:
     def _append(self, lines: DataFrame, version: int) -> None:
         last = lines.agg(F.max("line_id")).first()[0] or 0
         keys = lines.select(
-            *(F.col(f.name).cast(f.dataType) for f in KEY_SCHEMA.fields[:2]),
+            *(F.col(f.name).cast(f.dataType) for f in KEY_SCHEMA.fields[:-1]),
             name_bucket(F.col("source_file")).alias("bucket"))
         write_version(keys.repartition("bucket"), self.path, version, ["bucket"])
-        fs, note = self._note(version, f"last-{last}")
-        fs.create(note, True).close()
+        add_note(self.spark, self._folder(version), f"last-{last}")
 
     def rebuild(self, fact: DataFrame, fact_version: int) -> None:
         """Store the keys of all given lines anew."""
         version = next_version(self.spark, self.path)
         self._append(fact, version)
-        fs, note = self._note(version, f"fact-{fact_version}")
-        fs.create(note, True).close()
+        add_note(self.spark, self._folder(version), f"fact-{fact_version}")
 
     @contextmanager
     def appending(self, lines: DataFrame) -> Iterator[None]:
         """Add the keys of lines that the enclosed block writes to the fact."""
         version = open_version(self.spark, self.path)
-        fs, note = self._note(version, f"open-{uuid.uuid4().hex}")
-        fs.create(note, False).close()
+        fs, note = add_note(self.spark, self._folder(version), f"open-{uuid.uuid4().hex}")
         self._append(lines, version)
         yield
         fs.delete(note, False)
@@ -203,9 +210,20 @@ class WarehouseStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def current_version(self, name: str) -> int:
+    def layers(self, name: str) -> list[tuple[int, set[str]]]:
+        """The versions that hold a table's rows, newest first, each with the months it no longer counts for."""
         versions = list_versions(self.spark, self.path(name))
-        return versions[-1] if versions else 0
+        out, replaced, version = [], set(), versions[-1] if versions else None
+        while version is not None:
+            out.append((version, set(replaced)))
+            folder = f"{self.path(name)}/{VERSION_PREFIX}{version}"
+            replaced |= {n.partition("_")[0] for n in notes(self.spark, folder, "month")}
+            version = next(map(int, notes(self.spark, folder, "over")), None)
+        return out
+
+    def current_version(self, name: str) -> int:
+        """Changes when a table is emptied or replaced, not when its rows are only stored anew."""
+        return self.layers(name)[-1][0] if list_versions(self.spark, self.path(name)) else 0
 
     def exists(self) -> bool:
         return all(self.current_version(t) > 0 for t in WAREHOUSE_TABLES)
@@ -230,7 +248,13 @@ class WarehouseStore:
     def appended(self, name: str) -> DataFrame:
         """A table's rows that lie in the store's own folder, without those it extends."""
         df = self.spark.read.schema(_storage_schema(name)).parquet(self.path(name))
-        return df.where(F.col("version") == F.lit(self.current_version(name))).drop("version")
+        counted = F.lit(False)
+        for version, replaced in self.layers(name):
+            own = F.col("version") == version
+            if replaced:
+                own &= ~F.coalesce(F.col("sale_month").cast("string").isin(sorted(replaced)), F.lit(False))
+            counted |= own
+        return df.where(counted).drop("version")
 
     def read(self, name: str) -> DataFrame:
         df = self.appended(name)
@@ -269,7 +293,7 @@ class WarehouseStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows (with the table's columns) to the current version."""
         version = open_version(self.spark, self.path(name))
-        if name == "fact_sales_line" and self.keys.covers(version):
+        if name == "fact_sales_line" and self.keys.covers(self.current_version(name)):
             with self.keys.appending(df):
                 self._write(name, df, version)
         else:

@@ -44,7 +44,7 @@ def scan_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 class LineKeys:
     """Where to look up loaded lines by their workbook, and the largest line id so far."""
 
-    table: DataFrame                       # source_file, source_row_number, bucket
+    table: DataFrame                       # source_file, source_row_number, line_id, bucket
     bucket: Callable[[Column], Column]     # partition of a workbook name
     last_id: int
 
