@@ -190,7 +190,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     At most ``rows`` of them are used, those whose ids have the smallest
     hashes; only their features reach the driver.  Null ids and labels are left
-    out, and of an id labelled twice the smaller label counts.
+    out.  Of an id labelled twice the smaller label counts, and of an id with
+    several texts one text.
     """
     known = (labels.select(F.col(id_col).cast("long").alias("doc_id"),
                            F.col(label_col).cast("int").alias("label"))
@@ -202,13 +203,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _feature_rows(batch.column(1))
+            values = _feature_rows(batch.column(2))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(values), pa.list_(pa.float64()))],
-                ["label", "features"])
+                [*batch.columns[:2], pa.array(list(values), pa.list_(pa.float64()))],
+                ["doc_id", "label", "features"])
 
-    found = (texts.join(known, "doc_id").select("label", "text")
-             .mapInArrow(run, "label int, features array<double>").toArrow())
+    # At most ``rows`` ids and labels of a few bytes, so they go to the texts and not the other way round.
+    found = (texts.join(F.broadcast(known), "doc_id").select("doc_id", "label", "text")
+             .mapInArrow(run, "doc_id long, label int, features array<double>")
+             .groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id"))
     values = found["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return fit(values.reshape(-1, len(FEATURES)), found["label"].to_numpy().astype(float))
 
@@ -239,6 +242,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The documents that the model doesn't reject, with all their columns."""
+    """The documents that the model doesn't reject, with all their columns.
+
+    Null texts are judged like empty ones; repeated rows stay or go together, and
+    rows without an id are judged as well.  Without labels nothing is rejected.
+    """
     model = train_quality_model(docs, labels, id_col, text_col)
     return docs.where(quality_score(model, F.col(text_col)) >= 0.5)
