@@ -14,7 +14,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 0
 # Pieces that one task packs; the last sequence of a group may stay unfilled.
 GROUP_PIECES = 20_000
 # Words whose ids a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 # New words encoded at once, and bytes of text whose words are looked up together.
 LEARNED_WORDS = 2000
 TEXT_BYTES = 4 << 20
@@ -127,23 +127,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
-            texts = chain.from_iterable(map(tokenizer.ids, _portions(byte_texts(batch.column(1)))))
-            for doc, ids in zip(batch.column(0).to_pylist(), texts):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), size)):
-                    part = ids[at:at + size]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            columns = [list(c) for c in zip(*rows)] or [[]] * 6
-            arrays = [pa.array(c, t) for c, t in zip(
-                columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                tokens = pa.array(np.frombuffer(b"".join(columns[5]), "<i4"))
-                ends = np.concatenate([[0], np.cumsum(columns[3], dtype=np.int64)])
-                arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            docs = iter(batch.column(0).to_pylist())
+            for texts in _portions(byte_texts(batch.column(1))):
+                yield pieces(zip(islice(docs, len(texts)), tokenizer.ids(texts)))
+
+    def pieces(documents: Iterator[tuple[int | None, bytes]]) -> pa.RecordBatch:
+        rows = []
+        for doc, ids in documents:
+            ids += end
+            for piece, at in enumerate(range(0, len(ids), size)):
+                part = ids[at:at + size]
+                rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+        columns = [list(c) for c in zip(*rows)] or [[]] * 6
+        arrays = [pa.array(c, t) for c, t in zip(
+            columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+        if with_ids:
+            tokens = pa.array(np.frombuffer(b"".join(columns[5]), "<i4"))
+            ends = np.concatenate([[0], np.cumsum(columns[3], dtype=np.int64)])
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens))
+            names.append("ids")
+        return pa.RecordBatch.from_arrays(arrays, names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
