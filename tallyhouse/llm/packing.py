@@ -30,7 +30,7 @@ END_OF_DOCUMENT = 0
 # Pieces that one task packs; the last sequence of a group may stay unfilled.
 GROUP_PIECES = 20_000
 # Words whose ids a task remembers.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
 # New words encoded at once, and bytes of text whose words are looked up together.
 LEARNED_WORDS = 2000
 TEXT_BYTES = 4 << 20
