@@ -5,6 +5,10 @@ pair of centroids is a vector's cell, so few centroids make many cells.  For a
 query both codebooks are sorted by distance and centroid pairs are visited by
 their summed distance, taken from a heap, until their cells hold enough
 entries.  The entries are then reranked by their original vectors.
+
+Neighbouring cells lie together in blocks of many thousands of rows.  A query
+goes once to every block that holds some of its cells, with the list of these,
+so what is shuffled doesn't grow with the number of cells.
 """
 
 from __future__ import annotations
@@ -26,10 +30,10 @@ SAMPLE_ROWS = 20_000
 CELL_ROWS = 256
 MOST_CENTROIDS = 256
 # Share of all entries that a query's cells hold together at least before the search stops.
-# Vectors without clusters need this much for nine of ten true neighbours; clustered ones far less.
-SHARE = 0.7
-# Rows of a cell that one task compares, and queries that it compares them with.
-BLOCK_ROWS = 4096
+# Vectors without clusters need most of it for nine of ten true neighbours; clustered ones far less.
+SHARE = 0.8
+# Rows of a block at most, and queries that one task compares them with.
+BLOCK_ROWS = 32_768
 BLOCK_QUERIES = 65_536
 # Results that a task holds before it merges them.
 HELD_RESULTS = 500_000
@@ -89,6 +93,26 @@ def _centroids(x: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return out
 
 
+def cell_blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Block of every cell, and the number of parts that each block's rows are dealt over.
+
+    Consecutive cells, which mostly share a centroid, fill a block; a cell with
+    more rows than a block may hold is a block of its own with several parts.
+    """
+    blocks, rows = np.zeros(len(sizes), np.int64), [0]
+    for cell, size in enumerate(sizes.tolist()):
+        if rows[-1] and rows[-1] + size > BLOCK_ROWS:
+            rows.append(0)
+        rows[-1] += size
+        blocks[cell] = len(rows) - 1
+    return blocks, -(-np.array(rows) // BLOCK_ROWS)
+
+
+def _lists(values: list[np.ndarray], type_: pa.DataType) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values), type_))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -114,9 +138,9 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 
 def _ranked(scores: np.ndarray, rows: np.ndarray, query: np.ndarray, ids: np.ndarray,
-            own: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best entries of one block: chosen by the fast scores, measured again one by one."""
-    scores = np.where(ids == own, -np.inf, scores)
+            visited: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best visited entries of one block: chosen by the fast scores, measured again one by one."""
+    scores = np.where(visited, scores, -np.inf)
     limit = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
     near = np.flatnonzero((scores >= limit - 1e-9 * max(1.0, abs(limit) if np.isfinite(limit) else 0))
                           & (scores > -np.inf))
@@ -133,7 +157,7 @@ def nearest_neighbours(vectors: DataFrame, query_ids: str, count: int, id_col: s
     other rows are their candidates.  The score is the inner product of the
     original vectors in double precision; ties go to the smaller id.  See
     :func:`usable_vectors` for rows that take no part.  Every row is indexed.  A
-    cell with many entries, or many queries, is compared in blocks.
+    block that many queries visit is compared by several tasks.
     """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
@@ -155,30 +179,46 @@ def nearest_neighbours(vectors: DataFrame, query_ids: str, count: int, id_col: s
     for row in coded.groupBy("cell").count().collect():
         sizes[row.cell] = row["count"]
 
+    blocks, row_parts = cell_blocks(sizes)
+    enough = max(share * total, count + 1)
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [index.visit(q, sizes, share * total) for q in _matrix(batch.column(1))]
-            yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+            visited, cells = [], []
+            for query in _matrix(batch.column(1)):
+                found = np.sort(index.visit(query, sizes, enough))
+                some, first = np.unique(blocks[found], return_index=True)
+                visited.append(some)
+                cells += np.split(found, first[1:])
+            if visited:
+                ends = np.cumsum([0, *map(len, visited)])
+                yield (batch.append_column("blocks", _lists(visited, pa.int64()))
+                       .append_column("cells", pa.ListArray.from_arrays(
+                           pa.array(ends, pa.int32()), _lists(cells, pa.int64()))))
 
     probes = materialize(usable.where(query_ids).mapInArrow(
-        probe, "vec_id long, vector array<double>, cells array<long>"), "probes")
-    visits = np.zeros(centroids ** 2, np.int64)
-    for row in probes.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
-        visits[row.cell] = row["count"]
-
-    shares = spark.createDataFrame(
-        [(cell, -(-int(sizes[cell]) // BLOCK_ROWS), -(-int(visits[cell]) // BLOCK_QUERIES))
-         for cell in np.flatnonzero(visits).tolist()], "cell long, row_parts long, query_parts long")
+        probe, "vec_id long, vector array<double>, blocks array<long>, cells array<array<long>>"), "probes")
+    visits = probes.select(F.explode("blocks").alias("block")).groupBy("block").count().collect()
+    if not visits:
+        return spark.createDataFrame([], result)
+    # At most as many rows as there are cells.
+    shares = F.broadcast(spark.createDataFrame(
+        [(v.block, int(row_parts[v.block]), -(-v["count"] // BLOCK_QUERIES)) for v in visits],
+        "block long, row_parts long, query_parts long"))
+    block_of = F.broadcast(spark.createDataFrame(
+        [(cell, int(blocks[cell])) for cell in np.flatnonzero(sizes).tolist()], "cell long, block long"))
     numbers = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
-    rows = coded.join(shares, "cell").select(
-        "cell", own("row_parts").alias("row_part"), F.explode(numbers("query_parts")).alias("query_part"),
-        F.lit(False).alias("is_query"), "vec_id", "vector")
-    queries = (probes.select("vec_id", "vector", F.explode("cells").alias("cell")).join(shares, "cell")
-               .select("cell", F.explode(numbers("row_parts")).alias("row_part"),
+    rows = coded.join(block_of, "cell").join(shares, "block").select(
+        "block", own("row_parts").alias("row_part"), F.explode(numbers("query_parts")).alias("query_part"),
+        F.lit(False).alias("is_query"), "vec_id", "vector", F.array("cell").alias("cells"))
+    queries = (probes.select("vec_id", "vector", F.explode(F.arrays_zip("blocks", "cells")).alias("visit"))
+               .select("vec_id", "vector", F.col("visit.blocks").alias("block"), "visit.cells")
+               .join(shares, "block")
+               .select("block", F.explode(numbers("row_parts")).alias("row_part"),
                        own("query_parts").alias("query_part"), F.lit(True).alias("is_query"),
-                       "vec_id", "vector"))
-    place = ["cell", "row_part", "query_part"]
+                       "vec_id", "vector", "cells"))
+    place = ["block", "row_part", "query_part"]
     found = (rows.unionByName(queries).repartition(*place)
              .sortWithinPartitions(*place, "is_query", "vec_id")
              .mapInArrow(_compare(count), "query_id long, vec_id long, score double"))
@@ -207,27 +247,38 @@ def _compare(count: int):
                                           ["query_id", "vec_id", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, rows, out, held = None, [], [], [], 0
+        block, ids, rows, cells, out, held = None, [], [], [], [], 0
         for batch in batches:
             place = np.stack([c.to_numpy() for c in batch.columns[:3]])
             is_query = batch.column(3).to_numpy(zero_copy_only=False)
             edge = (place[:, 1:] != place[:, :-1]).any(axis=0) | (is_query[1:] != is_query[:-1])
             cuts = [0, *(np.flatnonzero(edge) + 1).tolist(), batch.num_rows]
             vec_ids, vectors = batch.column(4).to_numpy(), _matrix(batch.column(5))
+            visited = batch.column(6)
             for a, b in zip(cuts, cuts[1:]):
                 if a == b:
                     continue
                 if block != (here := tuple(place[:, a])):
-                    block, ids, rows = here, [], []
+                    block, ids, rows, cells = here, [], [], []
                 if not is_query[a]:
                     ids.append(vec_ids[a:b])
                     rows.append(vectors[a:b])
+                    cells.append(visited[a:b].flatten().to_numpy())
+                    continue
+                if not ids:
                     continue
-                ids, rows = [np.concatenate(ids)], [np.concatenate(rows)]
+                ids, rows, cells = ([np.concatenate(x)] for x in (ids, rows, cells))
+                low = cells[0].min()
+                wanted = np.zeros(cells[0].max() - low + 1, bool)
                 for at in range(a, b, 256):
                     some = vectors[at:min(at + 256, b)]
-                    for query, own, scores in zip(some, vec_ids[at:at + 256], some @ rows[0].T):
-                        near, exact = _ranked(scores, rows[0], query, ids[0], own, count)
+                    for query, own, near_cells, scores in zip(
+                            some, vec_ids[at:at + 256], visited[at:at + 256], some @ rows[0].T):
+                        asked = near_cells.values.to_numpy() - low
+                        wanted[:] = False
+                        wanted[asked[(asked >= 0) & (asked < len(wanted))]] = True
+                        near, exact = _ranked(scores, rows[0], query, ids[0],
+                                              wanted[cells[0] - low] & (ids[0] != own), count)
                         out.append((np.full(len(near), own), near, exact))
                         held += len(near)
             if held > HELD_RESULTS:

@@ -50,6 +50,27 @@ def test_finds_nine_of_ten_by_visiting_some_cells(spark, monkeypatch):
     assert len(got & want) >= 0.9 * len(want)
 
 
+def test_default_settings_find_nine_of_ten_without_clusters(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist(), "", 0) for i, v in enumerate(rng.normal(size=(8000, 32)))]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "vec_id % 20 = 0", 20).collect()
+    want = {r[::2] for r in brute_force(rows, 20)}
+    assert len({(r.query_id, r.vec_id) for r in found} & want) >= 0.9 * len(want)
+
+
+def test_small_share_still_gives_all_results(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 5)
+    found = nearest_neighbours(spark.createDataFrame(clustered(600), SCHEMA), "vec_id % 20 = 0", 20,
+                               share=0.001).collect()
+    assert len(found) == 30 * 20
+
+
+def test_queries_go_once_to_a_block_of_neighbouring_cells():
+    sizes = np.array([10_000, 20_000, 0, 5_000, 100_000, 7, 0])
+    blocks, parts = vector_search.cell_blocks(sizes)
+    assert blocks.tolist() == [0, 0, 0, 1, 2, 3, 3] and parts.tolist() == [1, 1, 4, 1]
+
+
 def test_few_rows(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), "vec_id % 20 = 0", 20).collect() == []
     rows = [(20, [1.0, 2.0], "", 0), (3, [1.0, 0.0], "", 0)]
