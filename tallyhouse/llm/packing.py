@@ -29,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Pieces that one task packs; the last sequence of a group may stay unfilled.
 GROUP_PIECES = 20_000
+# Tasks that groups are spread over at most; each packs its groups one after another.
+MOST_TASKS = 20_000
 # Words whose ids a task remembers.
 CACHED_WORDS = 250_000
 # New words encoded at once, and bytes of text whose words are looked up together.
@@ -250,5 +252,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     # By place in the written table, as equal rows would all fall into one group otherwise.
     place = F.xxhash64(F.monotonically_increasing_id())
     return (pieces.withColumn("packing_group", F.pmod(place, F.lit(groups)).cast("long"))
+            .repartition(min(2 * groups, MOST_TASKS), "packing_group")
             .groupBy("packing_group")
             .applyInArrow(run, f"{columns}, sequence_id long, offset long"))
