@@ -213,7 +213,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / F.lit(BLOCK)).cast("long")
     own = F.pmod(F.xxhash64("fingerprint"), parts)
-    blocks = keyed.join(shared, "key").select(
+    # Spark takes the keys for no larger than the fingerprints and would broadcast them, so it is told to merge.
+    blocks = keyed.join(shared.hint("merge"), "key").select(
         "key", "fingerprint",
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1),
                               lambda other: F.least(own, other) * parts + F.greatest(own, other)))
