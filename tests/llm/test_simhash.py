@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import simhash
@@ -82,6 +83,13 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, block):
     assert groups({p: roots.get(p, p) for p in signed}) == groups(want)
 
 
+def test_keys_are_not_broadcast(spark):
+    """A fingerprint has dozens of keys, so a small table of fingerprints has a large one of keys."""
+    frame = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_links(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
