@@ -66,3 +66,10 @@ def test_ids_do_not_depend_on_partitioning(spark, workdir):
     ids = sorted(r.line_id for r in a.collect())
     top = jobs.read_table(spark, d, "fact_sales_line").agg(F.max("line_id")).collect()[0][0]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
+
+
+def test_only_rows_set_aside_are_shuffled_to_collapse_repeats(spark):
+    rows, files = jobs._landing(spark, data_dir("sf0.001"))
+    plan = load.quarantine_rows(rows, files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("Filter")
