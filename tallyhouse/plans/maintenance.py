@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.staging import file_month_col
+from tallyhouse.operators.staging import file_month_col, stage_sheet_rows
 from tallyhouse.plans import load
 from tallyhouse.plans.store import (
-    WarehouseStore, list_versions, next_version, open_version, read_latest, write_version,
+    WarehouseStore, list_versions, materialize, next_version, open_version, read_latest, write_version,
 )
 from tallyhouse.schemas import DIMENSIONS
 
@@ -114,7 +114,8 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
     whose writes were cut short (appending only what is missing, keeping the
     recorded counts).  A run that has ended, or one from before the fact was
     emptied, is over: the next call goes through all months again, so workbooks
-    that landed late load too.
+    that landed late load too.  The landed rows are staged once and stored by
+    month, so that a month reads only its own.
     """
     spark = store.spark
     progress_path = f"{store.root}/backfill_progress.parquet"
@@ -127,13 +128,16 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
         progress, run = {}, next_version(spark, progress_path)
     else:
         run = open_version(spark, progress_path)
-    for month in month_list:
-        if progress.get(month, {}).get("committed"):
-            continue
+    open_months = [m for m in month_list if not progress.get(m, {}).get("committed")]
+    staged = materialize(
+        stage_sheet_rows(sheet_rows).join(
+            months.where(F.col("month").isin(open_months)).distinct(), "source_path"),
+        "staged", "month")
+    for month in open_months:
         paths = months.where(F.col("month") == month).select("source_path")
-        rows = sheet_rows.join(paths, "source_path", "left_semi")
         files = sheet_files.join(paths, "source_path", "left_semi")
-        plan = load.plan_batch_rows(rows, files, store, at)
+        rows = staged.where(F.col("month") == month).drop("month")
+        plan = load.plan_load(rows, files, store.load_snapshot(), at)
         if month not in progress:
             counts = plan.outcome.agg(
                 F.count_if(F.col("status") == "loaded").alias("loaded"),
@@ -148,7 +152,6 @@ def backfill_by_month(sheet_rows: DataFrame, sheet_files: DataFrame, store: Ware
             write_version(spark.createDataFrame([started], PROGRESS_SCHEMA), progress_path, run)
             progress[month] = dict(zip(PROGRESS_SCHEMA.fieldNames(), started))
         load.write_plan(plan, store)
-        plan.release()
         done = tuple(progress[month][f] for f in BACKFILL_SCHEMA.fieldNames())
         write_version(spark.createDataFrame([done + (True, fact_version)], PROGRESS_SCHEMA),
                       progress_path, run)

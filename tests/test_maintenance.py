@@ -123,3 +123,28 @@ def test_backfill_completes_a_month_cut_short(spark, workdir):
     got = [tuple(r) for r in maintenance.backfill_by_month(rows, files, store).collect()]
     assert got == want
     assert store.row_count("fact_sales_line") == whole.row_count("fact_sales_line")
+
+
+def test_backfill_reads_the_landed_rows_once_for_all_months(spark, workdir):
+    """Once to list the workbooks and once to stage their rows, however many months there are."""
+    rows, files = jobs._landing(spark, data_dir("sf0.001"))
+    books = ["a/sales_2026-01_a.xlsx", "b/sales_2026-02_b.xlsx", "c/sales_2026-03_c.xlsx"]
+    one = files.agg(F.min("source_path")).first()[0]
+    book = F.explode(F.array(*map(F.lit, books)))
+
+    def named(df):
+        return (df.where(F.col("source_path") == one).withColumn("source_path", book)
+                .withColumn("source_file", F.substring_index("source_path", "/", -1)))
+
+    landed = spark.createDataFrame(named(rows).limit(30).collect(), rows.schema)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = WarehouseStore(spark, workdir + "/wh").create()
+    got = maintenance.backfill_by_month(landed.mapInArrow(count, landed.schema), named(files), store)
+    assert [r.month for r in got.collect()] == ["2026-01", "2026-02", "2026-03"]
+    assert read.value <= 2 * landed.count()
