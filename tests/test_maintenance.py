@@ -1,11 +1,14 @@
 """Reset, rebuild and monthly backfill on working copies of the warehouse."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.plans import load, maintenance
 from tallyhouse.plans.store import WarehouseStore
+from tallyhouse.schemas import REQUIRED_HEADERS, SHEET_FILES, SHEET_ROWS
 
 from tests.helpers import data_dir
 
@@ -127,16 +130,15 @@ def test_backfill_completes_a_month_cut_short(spark, workdir):
 
 def test_backfill_reads_the_landed_rows_once_for_all_months(spark, workdir):
     """Once to list the workbooks and once to stage their rows, however many months there are."""
-    rows, files = jobs._landing(spark, data_dir("sf0.001"))
-    books = ["a/sales_2026-01_a.xlsx", "b/sales_2026-02_b.xlsx", "c/sales_2026-03_c.xlsx"]
-    one = files.agg(F.min("source_path")).first()[0]
-    book = F.explode(F.array(*map(F.lit, books)))
-
-    def named(df):
-        return (df.where(F.col("source_path") == one).withColumn("source_path", book)
-                .withColumn("source_file", F.substring_index("source_path", "/", -1)))
-
-    landed = spark.createDataFrame(named(rows).limit(30).collect(), rows.schema)
+    at = dt.datetime(2026, 4, 1)
+    books = [f"sales_2026-0{month}_a.xlsx" for month in (1, 2, 3)]
+    landed = spark.createDataFrame(
+        [(f"in/{b}", b, n, at, "2026-01-05 10:00:00", f"P{n}", "Ann", "2.00", "3", "6.00", "Post")
+         for b in books for n in range(2, 12)], SHEET_ROWS)
+    values = {"modified_at": at, "byte_size": 1, "sheet_names": ["Sheet1"], "headers": REQUIRED_HEADERS}
+    files = spark.createDataFrame(
+        [tuple((values | {"source_path": f"in/{b}", "source_file": b}).get(f) for f in SHEET_FILES.names)
+         for b in books], SHEET_FILES)
     read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -145,6 +147,6 @@ def test_backfill_reads_the_landed_rows_once_for_all_months(spark, workdir):
             yield batch
 
     store = WarehouseStore(spark, workdir + "/wh").create()
-    got = maintenance.backfill_by_month(landed.mapInArrow(count, landed.schema), named(files), store)
-    assert [r.month for r in got.collect()] == ["2026-01", "2026-02", "2026-03"]
-    assert read.value <= 2 * landed.count()
+    got = maintenance.backfill_by_month(landed.mapInArrow(count, SHEET_ROWS), files, store).collect()
+    assert [(r.month, r.inserted) for r in got] == [("2026-01", 10), ("2026-02", 10), ("2026-03", 10)]
+    assert read.value <= 2 * 30
