@@ -14,15 +14,15 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.text import byte_texts
 from tallyhouse.plans.store import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -32,7 +32,7 @@ GROUP_PIECES = 20_000
 # Tasks that groups are spread over at most; each packs its groups one after another.
 MOST_TASKS = 20_000
 # Words whose ids a task remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 # New words encoded at once, and bytes of text whose words are looked up together.
 LEARNED_WORDS = 2000
 TEXT_BYTES = 4 << 20
@@ -44,7 +44,8 @@ class WordTokenizer:
     Words repeat, so their ids are remembered and only new words are encoded,
     most of them many at a time: a run of letters gets exactly one token that
     ends a word, and so does punctuation behind it, which tells where the next
-    word's ids begin.
+    word's ids begin.  Words and ids are held as Arrow columns, which take a
+    fraction of the memory of as many Python objects.
     """
 
     def __init__(self, path: str):
@@ -56,44 +57,70 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.words = pa.array([], pa.large_string())
+        self.tokens = pa.array([], pa.large_list(pa.uint32()))
+        self.met_again = np.zeros(0, bool)
 
-    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
+    def ids(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for at in range(0, len(new), LEARNED_WORDS):
-            self._learn(new[at:at + LEARNED_WORDS])
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        places = self._places(words.dictionary)[words.indices.to_numpy()]
+        ids = self.tokens.take(pa.array(places))
+        ends = ids.offsets.to_numpy()[split.offsets.to_numpy()].tolist()
+        data = ids.flatten().to_numpy().astype("<u4", copy=False)
+        for start, stop in zip(ends, ends[1:]):
+            yield data[start:stop].tobytes()
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered; new ones are learned."""
+        if len(self.words) > CACHED_WORDS:
+            # Words met again since the last time stay, at most half as many as fit.
+            keep = pa.array(np.flatnonzero(self.met_again)[-(CACHED_WORDS // 2):])
+            self.words, self.tokens = self.words.take(keep), self.tokens.take(keep)
+            self.met_again = np.zeros(len(keep), bool)
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        self.met_again[places[places >= 0]] = True
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        learned = words.take(pa.array(new))
+        ids = [one for at in range(0, len(new), LEARNED_WORDS)
+               for one in self._learn(learned[at:at + LEARNED_WORDS].to_pylist())]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        tokens = pa.LargeListArray.from_arrays(
+            pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), "<u4"), pa.uint32()))
+        self.words = pa.concat_arrays([self.words, learned])
+        self.tokens = pa.concat_arrays([self.tokens, tokens])
+        self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
+        return places
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        found: dict[str, bytes] = {}
         plain, ends, others = [], [], []
         for word in words:
-            text = word.decode()
-            letters = text.rstrip(".,")
+            letters = word.rstrip(".,")
             if letters.lower().isalpha():
                 plain.append(word)
-                ends.append(1 + (len(letters) < len(text)))
+                ends.append(1 + (len(letters) < len(word)))
             else:
                 others.append(word)
         if plain:
-            ids = np.array(self._encode([b" ".join(plain)])[0].ids, "<u4")
+            ids = np.array(self._encode([" ".join(plain)])[0].ids, "<u4")
             stops = np.flatnonzero(self.ends_word[ids]) + 1
             last = np.cumsum(ends) - 1
             if len(stops) == last[-1] + 1 and stops[-1] == len(ids):
                 data, cuts = ids.tobytes(), (4 * stops[last]).tolist()
                 for word, start, stop in zip(plain, [0, *cuts], cuts):
-                    self.known[word] = data[start:stop]
+                    found[word] = data[start:stop]
             else:
                 others += plain
         for word, one in zip(others, self._encode(others)):
-            self.known[word] = np.array(one.ids, "<u4").tobytes()
+            found[word] = np.array(one.ids, "<u4").tobytes()
+        return [found[word] for word in words]
 
-    def _encode(self, texts: list[bytes]) -> list:
-        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @lru_cache(maxsize=1)
@@ -102,16 +129,13 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _portions(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
-    """Consecutive texts, together a few megabytes."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text)
-        if size > TEXT_BYTES:
-            yield some
-            some, size = [], 0
-    yield some
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts, together a few megabytes; null as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    part = np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, stop in zip(cuts, cuts[1:]):
+        yield texts[start:stop]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -130,8 +154,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             docs = iter(batch.column(0).to_pylist())
-            for texts in _portions(byte_texts(batch.column(1))):
+            for texts in _portions(batch.column(1)):
                 yield pieces(zip(islice(docs, len(texts)), tokenizer.ids(texts)))
+                # Otherwise each Python worker keeps what its largest portion took.
+                pa.default_memory_pool().release_unused()
 
     def pieces(documents: Iterator[tuple[int | None, bytes]]) -> pa.RecordBatch:
         rows = []

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import packing
@@ -73,6 +74,21 @@ def test_equal_rows_are_dealt_to_many_groups(spark, monkeypatch):
     assert groups.total() == 2000 and max(groups.values()) < 200
 
 
+def test_words_in_use_are_not_forgotten(monkeypatch):
+    """Each text brings new words; those of every text are encoded once all the same."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    tokenizer = packing.WordTokenizer(word_tokenizer())
+    learn, learned = tokenizer._learn, Counter()
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: learned.update(words) or learn(words))
+    common = [f"common{i}," for i in range(10)]
+    for i in range(30):
+        text = " ".join([*common, *(f"w{i}x{j}" for j in range(15))])
+        ids, = tokenizer.ids(pa.array([text], pa.large_string()))
+        expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+    assert len(tokenizer.words) <= 65 and max(learned.values()) == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty, word_tokenizer(), with_ids=False).collect() == []
