@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller neighbours, until every component is a star; the number of steps
     grows with the logarithm of the longest path.  Every step is a partially
     aggregated minimum and an equi-join, so a node with very many neighbours is
-    split like any skewed join key.  Each step's edges are written to the
+    split like any skewed join key; the joins merge, so no step passes its nodes
+    through the driver.  Each step's edges are written to the
     shared checkpoint folder.  Loops and repeated edges are allowed; null ends
     are ignored; an empty table gives an empty result.
     """
@@ -36,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             current.select(F.col("root").alias("node"), F.col("node").alias("root")))
         low = both.groupBy("node").agg(F.min("root").alias("low"))
         low = low.select("node", F.least("node", "low").alias("low"))
-        large = (both.join(low, "node").where("root > node")
+        large = (both.join(low.hint("merge"), "node").where("root > node")
                  .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
         low = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(low, "node").select(
+        small = large.join(low.hint("merge"), "node").select(
             F.explode(F.array(F.struct("node", F.col("low").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("low").alias("root"))))
             .alias("edge")).select("edge.*").where("node != root").distinct()

@@ -231,7 +231,7 @@ def _groups(rows: DataFrame, first: Column, max_distance: int) -> DataFrame:
     tasks = -(-groups.count() // TASK_PRINTS) or 1
     roots = connected_components(near_links(groups.repartition(tasks, "fingerprint"), max_distance))
     return materialize(
-        groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        groups.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")),
         "groups")
 
@@ -251,8 +251,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     groups = _groups(rows, F.min("doc_id"), max_distance)
     lowest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(groups.join(lowest, "root").select("fingerprint", "component_id"),
-                      "fingerprint")
+    # These tables grow with the documents, so none of them is broadcast.
+    return (rows.join(groups.join(lowest.hint("merge"), "root").select("fingerprint", "component_id")
+                      .hint("merge"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
@@ -273,5 +274,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select("first.*"))
     texts = named.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                          _digest(text_col).alias("digest"))
-    return (texts.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return (texts.join(first.hint("merge"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
             .select("row.*").unionByName(docs.where(F.col(id_col).isNull())))

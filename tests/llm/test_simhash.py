@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm import simhash
+from tallyhouse.llm import components, simhash
 from tallyhouse.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, _digest string, digest int"
@@ -90,6 +90,23 @@ def test_keys_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_step_broadcasts_what_grows_with_the_documents(spark, monkeypatch):
+    plans = []
+
+    def noted(frame, name, write=components.materialize):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, name)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    monkeypatch.setattr(simhash, "materialize", noted)
+    texts = near_texts(1, 3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for result in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs)):
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 6
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
