@@ -268,6 +268,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     groups = -(-pieces.count() // GROUP_PIECES) or 1
 
     def run(group: pa.Table) -> pa.Table:
+        # The texts are tokenised by now, and a group with its tokens needs the room.
+        word_tokenizer.cache_clear()
+        pa.default_memory_pool().release_unused()
         sequence, offset = pack(group["length"].to_numpy(), limit)
         first = group["packing_group"][0].as_py() << 32
         return (group.drop_columns("packing_group")
