@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.operators import quality, reports
+from tallyhouse.operators import quality, reports, staging
 from tallyhouse.plans.store import WarehouseStore
 
 from tests.helpers import data_dir
@@ -60,3 +60,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_all_views_of_a_period_come_from_one_scan_of_the_fact(spark):
     plan = _plan(jobs.reconcile_period_totals_job(spark, data_dir("sf0.001")))
     assert plan.count("fact_sales_line.parquet") == 1
+
+
+def test_repeats_collapse_without_a_hash_table_of_all_rows(spark):
+    rows = jobs.read_table(spark, data_dir("sf0.001"), "sheet_rows")
+    staged = staging.stage_sheet_rows(rows.unionByName(rows))
+    assert "HashAggregate" not in _plan(staged)
+    assert staged.count() == staging.stage_sheet_rows(rows).count() == rows.distinct().count()
