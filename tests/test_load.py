@@ -73,3 +73,14 @@ def test_only_rows_set_aside_are_shuffled_to_collapse_repeats(spark):
     plan = load.quarantine_rows(rows, files)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Exchange hashpartitioning") < plan.index("Filter")
+
+
+def test_numbering_carries_only_columns_of_the_fact(spark, monkeypatch):
+    wh = jobs._wh(spark, data_dir("sf0.001"))
+    rows = wh.fact.withColumns({c: F.lit("x") for c in ("source_path", "product_code", "issue")}).withColumn(
+        "modified_at", F.col("sale_time"))
+    numbered = []
+    number = load.number_in_order
+    monkeypatch.setattr(load, "number_in_order", lambda df, *a: numbered.extend(df.columns) or number(df, *a))
+    assert load.fact_lines(rows, 7, jobs.LOAD_TIME).agg(F.min("line_id")).first()[0] == 8
+    assert set(numbered) - set(wh.fact.columns) == {"modified_at", "source_path"}
