@@ -18,7 +18,8 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,11 +181,14 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence], Sequence[float]], s
     names a column with the text's length, to be brought up to date.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([
-            text if count < 0 else text[:next(islice(WORD.finditer(text), count - 1, None)).end()]
-            for text, count in zip(texts, counts)], dtype=object)
+    # Only texts that are cut leave Arrow.
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        partial = pc.greater_equal(counts, 0)
+        parts = [text[:next(islice(WORD.finditer(text), count - 1, None)).end()]
+                 for text, count in zip(texts.filter(partial).to_pylist(),
+                                        counts.filter(partial).to_pylist())]
+        return pc.replace_with_mask(texts, partial, pa.array(parts, texts.type))
 
     planned = plan_mixture(docs, weigh, share, docs.columns, source_col, text_col, id_col, seed=seed)
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0)

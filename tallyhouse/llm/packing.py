@@ -4,7 +4,8 @@ Documents become token ids; only those longer than a sequence are cut.  Pieces
 are dealt over packing groups by a hash of their id, and each group is packed
 on its own: a sequence is first filled greedily with the longest pieces that
 fit, then its smallest piece is given back for two unpacked ones that fill the
-widened gap more tightly.
+widened gap more tightly.  Packing needs only the lengths of pieces, so their
+tokens stay out of the groups.
 """
 
 from __future__ import annotations
@@ -263,24 +264,28 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     empty texts are documents of one token; repeated rows are packed as often
     as they occur; null ids stay null; other columns are ignored.
     """
-    pieces = materialize(token_pieces(docs, tokenizer_path, id_col, text_col, limit, with_ids),
-                         "pieces")
+    # By place in the written table, as equal rows would all fall into one group otherwise.
+    pieces = materialize(
+        token_pieces(docs, tokenizer_path, id_col, text_col, limit, with_ids)
+        .withColumn("place", F.monotonically_increasing_id()), "pieces")
     groups = -(-pieces.count() // GROUP_PIECES) or 1
+    tasks = min(2 * groups, MOST_TASKS)
 
     def run(group: pa.Table) -> pa.Table:
-        # The texts are tokenised by now, and a group with its tokens needs the room.
+        # The texts are tokenised by now; the worker lives on and would keep the words it knows.
         word_tokenizer.cache_clear()
         pa.default_memory_pool().release_unused()
+        # In a fixed order, so that a group that has to be packed again is packed the same.
+        group = group.sort_by("place")
         sequence, offset = pack(group["length"].to_numpy(), limit)
         first = group["packing_group"][0].as_py() << 32
-        return (group.drop_columns("packing_group")
-                .append_column("sequence_id", pa.array(sequence + first))
-                .append_column("offset", pa.array(offset)))
-
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    # By place in the written table, as equal rows would all fall into one group otherwise.
-    place = F.xxhash64(F.monotonically_increasing_id())
-    return (pieces.withColumn("packing_group", F.pmod(place, F.lit(groups)).cast("long"))
-            .repartition(min(2 * groups, MOST_TASKS), "packing_group")
-            .groupBy("packing_group")
-            .applyInArrow(run, f"{columns}, sequence_id long, offset long"))
+        return pa.table({"place": group["place"], "sequence_id": sequence + first, "offset": offset})
+
+    # Only lengths go to Python; the tokens join their places in Spark, which can spill them.
+    group = F.pmod(F.xxhash64("place"), F.lit(groups)).cast("long")
+    places = (pieces.select("place", "length", group.alias("packing_group"))
+              .repartition(tasks, "packing_group")
+              .groupBy("packing_group")
+              .applyInArrow(run, "place long, sequence_id long, offset long"))
+    return (pieces.repartition(tasks, "place")
+            .join(places.repartition(tasks, "place").hint("merge"), "place").drop("place"))

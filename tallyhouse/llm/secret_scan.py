@@ -15,6 +15,8 @@ from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,20 +180,22 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | No
     text's length and is brought up to date where a text changed.
     """
 
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
+    # Texts are read from Arrow one by one, and those without secrets stay there.
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
         compressor = _compressor()
-
-        def one(text: str | None) -> str | None:
+        changed, found = [], []
+        for value in texts:
+            text = value.as_py() or ""
             out, done = [], 0
-            for _, _, end, start in sorted(find_secrets(text or "", compressor),
-                                           key=lambda s: s[3]):
+            for _, _, end, start in sorted(find_secrets(text, compressor), key=lambda s: s[3]):
                 if start >= done:
                     out += [text[done:start], mark]
                 done = max(done, end)
-            return "".join(out) + text[done:] if out else text
-
-        return texts.map(one)
+            changed.append(bool(out))
+            if out:
+                found.append("".join(out) + text[done:])
+        return pc.replace_with_mask(texts, pa.array(changed, pa.bool_()), pa.array(found, texts.type))
 
     clean = docs.withColumn(text_col, redacted(F.col(text_col).cast("string")))
     if length_col and length_col in docs.columns:

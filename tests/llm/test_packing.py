@@ -74,6 +74,18 @@ def test_equal_rows_are_dealt_to_many_groups(spark, monkeypatch):
     assert groups.total() == 2000 and max(groups.values()) < 200
 
 
+def test_groups_are_packed_without_their_tokens(spark, monkeypatch):
+    """What a Python worker gets of a group doesn't grow with the tokens of its pieces."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    rows = spark.range(300).selectExpr("id AS doc_id", "repeat('some words ', 1 + id % 50) AS text")
+    packed = packing.pack_documents(rows, word_tokenizer())
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    group, = (line for line in plan if "FlatMapGroupsInArrow" in line)
+    assert "length#" in group and "ids#" not in group
+    for r in packed.collect():
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+
+
 def test_words_in_use_are_not_forgotten(monkeypatch):
     """Each text brings new words; those of every text are encoded once all the same."""
     monkeypatch.setattr(packing, "CACHED_WORDS", 40)
