@@ -4,7 +4,9 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators import quality, reports, staging
+from tallyhouse.plans import load
 from tallyhouse.plans.store import WarehouseStore
+from tallyhouse.sources import scan_warehouse
 
 from tests.helpers import data_dir
 
@@ -67,3 +69,10 @@ def test_repeats_collapse_without_a_hash_table_of_all_rows(spark):
     staged = staging.stage_sheet_rows(rows.unionByName(rows))
     assert "HashAggregate" not in _plan(staged)
     assert staged.count() == staging.stage_sheet_rows(rows).count() == rows.distinct().count()
+
+
+def test_a_load_does_not_shuffle_its_rows_to_find_their_members(spark):
+    d = data_dir("sf0.001")
+    plan = load.plan_batch(jobs.read_table(spark, d, "sheet_rows"),
+                           jobs.read_table(spark, d, "sheet_files"), scan_warehouse(spark, d))
+    assert "SortMergeJoin" not in _plan(plan.kept)
