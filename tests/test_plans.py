@@ -76,3 +76,9 @@ def test_a_load_does_not_shuffle_its_rows_to_find_their_members(spark):
     plan = load.plan_batch(jobs.read_table(spark, d, "sheet_rows"),
                            jobs.read_table(spark, d, "sheet_files"), scan_warehouse(spark, d))
     assert "SortMergeJoin" not in _plan(plan.kept)
+
+
+def test_landed_cells_are_parsed_before_they_are_shuffled(spark):
+    rows = jobs.read_table(spark, data_dir("sf0.001"), "sheet_rows")
+    above, shuffle, below = _plan(staging.stage_sheet_rows(rows)).partition("Exchange")
+    assert shuffle and "time_raw" in below and "time_raw" not in above
